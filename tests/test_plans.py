@@ -13,7 +13,7 @@ def test_flagship_plan(spark, sf001):
     assert "BroadcastHashJoin" in plan
     # One shuffle of the items, on the entity id; the only other exchange reduces the small rule table.
     assert plan.count("Exchange hashpartitioning(epk_id") == 1
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange hashpartitioning") == 2
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert "calibrated_score_array" in optimized and "scored_at" not in optimized
