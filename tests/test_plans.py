@@ -1,5 +1,7 @@
 """Physical plans: one shuffle for the flagship, none for in-place routing, no Python in either."""
 
+import re
+
 from scoreroute.plans import messages
 
 
@@ -22,4 +24,6 @@ def test_flagship_plan(spark, sf001):
 def test_route_in_place_has_no_shuffle(spark, sf001):
     df = messages.route_in_place(spark, sf001)
     plan = plan_text(df)
-    assert "Exchange" not in plan and "EvalPython" not in plan
+    # Rule keys appear as literals in this plan, so look for exchange operators, not the word.
+    assert not re.search(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition|RoundRobinPartitioning)", plan)
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
