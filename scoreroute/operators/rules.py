@@ -11,6 +11,8 @@ items, and the matched flag decides between target and default, so a NULL target
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,26 +89,26 @@ def route_single_rule(df: DataFrame, rule: DataFrame, key_col: str = "intent", o
 
 
 def rules_as_map(rules: DataFrame, max_rules: int = 100_000) -> Column:
-    """The effective rules as a map literal, for labelling inside a row without a join.
+    """The effective rules as a map literal ``key -> [target]``, for labelling without a join.
 
-    Only for rule tables of proven small size: the rules travel to the driver once and are
-    embedded in the plan, which then folds to a constant hash map.
+    Each target is wrapped in a one-element array, so one lookup tells a matched NULL target
+    (``[NULL]``) from a missing key (NULL). Only for rule tables of proven small size: the rules
+    travel to the driver once and are embedded in the plan as a constant.
     """
     eff = effective_rules(rules)
     rows = eff.limit(max_rules + 1).collect()
     if len(rows) > max_rules:
         raise ValueError(f"rule table has more than {max_rules} keys; route by join instead")
-    if not rows:
-        return F.create_map().cast("map<string,string>")
-    keys = F.array(*[F.lit(r["intent"]) for r in rows])
-    values = F.array(*[F.lit(r["system_name"]).cast("string") for r in rows])
-    return F.map_from_arrays(keys, values)
+    # One JSON text literal instead of one literal per key: Catalyst folds it to a constant map.
+    text = json.dumps({r["intent"]: [r["system_name"]] for r in rows}, ensure_ascii=False)
+    return F.from_json(F.lit(text), "map<string,array<string>>")
 
 
 def label_in_map(rule_map: Column, key: Column, default: str | None = UNMATCHED_LABEL) -> Column:
-    """Label of one key from a rules map: matched target (even NULL), else the default."""
+    """Label of one key from :func:`rules_as_map`: matched target (even NULL), else the default."""
     fallback = F.lit(default) if default is not None else F.lit(None).cast("string")
-    return F.when(F.map_contains_key(rule_map, key), F.element_at(rule_map, key)).otherwise(fallback)
+    hit = F.try_element_at(rule_map, key)
+    return F.when(hit.isNull(), fallback).otherwise(hit.getItem(0))
 
 
 def route_in_place(
