@@ -152,3 +152,40 @@ def score_map_problems(scores: DataFrame, keep: tuple[str, ...] = ("epk_id", "sc
         F.when(F.exists(values, lambda v: v.isNull()), F.lit("null_score")),
     )
     return scores.select(*keep, F.array_compact(reasons).alias("reasons")).where(F.size("reasons") > 0)
+
+
+def hot_entities(scores: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """Entities (NULL one group) holding at least ``min_share`` of all map entries.
+
+    Each such entity becomes one very large message, so this lists the skew before a message run.
+    Counts are aggregated on the cluster; only the grand total (one number) reaches the driver.
+    """
+    per_entity = explode_scores(scores).groupBy("epk_id").agg(F.count(F.lit(1)).alias("n_items"))
+    per_entity = per_entity.checkpoint()
+    total = per_entity.agg(F.sum("n_items")).first()[0] or 0
+    if total == 0:
+        return per_entity.where(F.lit(False)).withColumn("share", F.lit(0.0))
+    return per_entity.where(F.col("n_items") >= F.lit(min_share * total)).withColumn(
+        "share", F.col("n_items") / F.lit(float(total))
+    )
+
+
+def model_version_drift(entries: DataFrame) -> DataFrame:
+    """Per (model_version, intent): rows, finite scores, their mean / min / max and the non-finite share.
+
+    Compares calibration releases: a release that moves an intent's scores shifts its routing.
+    """
+    s = F.col("score")
+    finite = F.when(is_finite(s), s)
+    return (
+        entries.where(F.col("intent").isNotNull())
+        .groupBy("model_version", "intent")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count(finite).alias("n_finite"),
+            F.avg(finite).alias("mean_score"),
+            F.min(finite).alias("min_score"),
+            F.max(finite).alias("max_score"),
+        )
+        .withColumn("non_finite_share", (F.col("n_rows") - F.col("n_finite")) / F.col("n_rows"))
+    )

@@ -161,3 +161,15 @@ def approx_frequent_intents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intents making up at least 1% of all (deduplicated) score events."""
     ensure_checkpoint_dir(spark)
     return approx.frequent_intents(_unique_entries(spark, tables_dir, ["intent"]))
+
+
+def hot_entity_report(spark: SparkSession, tables_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Entities holding at least ``min_share`` of all map entries, with their item count and share."""
+    ensure_checkpoint_dir(spark)
+    return profile.hot_entities(read_scores(spark, tables_dir), min_share)
+
+
+def model_version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score statistics per calibration release and intent over the deduplicated log."""
+    entries = _unique_entries(spark, tables_dir, ["intent", "score", "model_version"])
+    return profile.model_version_drift(entries)

@@ -64,3 +64,28 @@ def diff(a: Counter, b: Counter, limit: int = 3) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"spark-only {sum((a - b).values())}: {only_a}\nsql-only {sum((b - a).values())}: {only_b}"
+
+
+def close(a, b, rel: float = 1e-9) -> bool:
+    """Equal values, with floats equal to a relative tolerance (summation order differs by engine)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: Counter, want: Counter) -> bool:
+    """Multiset equality, pairing rows that differ only by float rounding."""
+    left = list((got - want).elements())
+    right = list((want - got).elements())
+    if len(left) != len(right):
+        return False
+    for row in left:
+        for i, other in enumerate(right):
+            if close(row, other):
+                del right[i]
+                break
+        else:
+            return False
+    return True
