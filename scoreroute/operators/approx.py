@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from scoreroute.functions.maps import is_finite
 from scoreroute.operators.joins import bounded_broadcast
 from scoreroute.operators.profile import routed_entries
+from scoreroute.storage import ensure_checkpoint_dir
 
 # Relative standard deviation of the distinct-count sketch (about 1%, so 5% is over four sigma).
 DISTINCT_RSD = 0.01
@@ -56,6 +57,7 @@ def approx_score_quantiles(entries: DataFrame, accuracy: int = QUANTILE_ACCURACY
 
 def frequent_intents(entries: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Intents making up at least ``min_share`` of all rows (NULL intents count toward the total only)."""
+    ensure_checkpoint_dir(entries.sparkSession)
     counts = entries.groupBy("intent").agg(F.count(F.lit(1)).alias("est_count")).checkpoint()
     total = counts.agg(F.sum("est_count")).first()[0] or 0
     return counts.where(F.col("intent").isNotNull() & (F.col("est_count") >= F.lit(min_share * total))).select(

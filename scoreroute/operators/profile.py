@@ -15,6 +15,7 @@ from scoreroute.functions.text import fold_keys
 from scoreroute.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, floor_div, lag_micros, utc_day
 from scoreroute.operators.joins import bounded_broadcast
 from scoreroute.operators.rules import effective_rules, route_by_rules
+from scoreroute.storage import ensure_checkpoint_dir
 
 
 def routed_entries(scores: DataFrame, rules: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -161,6 +162,7 @@ def hot_entities(scores: DataFrame, min_share: float = 0.001) -> DataFrame:
     Counts are aggregated on the cluster; only the grand total (one number) reaches the driver.
     """
     per_entity = explode_scores(scores).groupBy("epk_id").agg(F.count(F.lit(1)).alias("n_items"))
+    ensure_checkpoint_dir(scores.sparkSession)
     per_entity = per_entity.checkpoint()
     total = per_entity.agg(F.sum("n_items")).first()[0] or 0
     if total == 0:
