@@ -26,19 +26,20 @@ def rules_df(spark, rows):
     return spark.createDataFrame(rows, "priority int, intent string, system_name string")
 
 
-# The five rules the sample scores touch, and the sample rows (every score 20.42).
+# A made-up sample: four entities, six entries, every score 20.42. The rules cover a key routed
+# to the text after its last dot, a key routed to another name, and a key without dots.
 SAMPLE_RULES = [
-    (237, "A07.01591.SberSpasibo_turn_off", "SberSpasibo_turn_off"),
-    (150, "A23.01639.Exchange_of_coins_for_banknotes", "Exchange_of_coins_for_banknotes"),
+    (237, "A07.01591.Bonus_turn_off", "Bonus_turn_off"),
+    (150, "A23.01639.Exchange_of_coins", "Exchange_of_coins"),
     (302, "A02.01575.Reasons_for_loan_arrears", "loans_general_info"),
     (115, "A31.12685.Bankruptcy", "Bankruptcy"),
-    (298, "brak_osnovnoy_infoquiz", "gosuslugi"),
+    (298, "public_services_quiz", "public_services"),
 ]
 SAMPLE_SCORES = [
-    (545863491123, ["A07.01591.SberSpasibo_turn_off", "A23.01639.Exchange_of_coins_for_banknotes"], [20.42, 20.42]),
-    (545863491124, ["A23.01639.Exchange_of_coins_for_banknotes"], [20.42]),
+    (545863491123, ["A07.01591.Bonus_turn_off", "A23.01639.Exchange_of_coins"], [20.42, 20.42]),
+    (545863491124, ["A23.01639.Exchange_of_coins"], [20.42]),
     (545863491125, ["A02.01575.Reasons_for_loan_arrears"], [20.42]),
-    (545863491126, ["A31.12685.Bankruptcy", "brak_osnovnoy_infoquiz"], [20.42, 20.42]),
+    (545863491126, ["A31.12685.Bankruptcy", "public_services_quiz"], [20.42, 20.42]),
 ]
 
 
@@ -57,13 +58,14 @@ def test_sample_messages(spark):
     assert all(r["key"] == r["data"]["epk_id"] for r in rows)
     got = items_by_key(messages)
     assert got[545863491123] == [
-        ("A07.01591.SberSpasibo_turn_off", 20.42, "SberSpasibo_turn_off"),
-        ("A23.01639.Exchange_of_coins_for_banknotes", 20.42, "Exchange_of_coins_for_banknotes"),
+        ("A07.01591.Bonus_turn_off", 20.42, "Bonus_turn_off"),
+        ("A23.01639.Exchange_of_coins", 20.42, "Exchange_of_coins"),
     ]
+    assert got[545863491124] == [("A23.01639.Exchange_of_coins", 20.42, "Exchange_of_coins")]
     assert got[545863491125] == [("A02.01575.Reasons_for_loan_arrears", 20.42, "loans_general_info")]
     assert got[545863491126] == [
         ("A31.12685.Bankruptcy", 20.42, "Bankruptcy"),
-        ("brak_osnovnoy_infoquiz", 20.42, "gosuslugi"),
+        ("public_services_quiz", 20.42, "public_services"),
     ]
     assert messages.schema.fieldNames() == ["message_id", "key", "data"]
     assert messages.schema["data"].dataType.fieldNames() == ["product_intents", "epk_id"]
