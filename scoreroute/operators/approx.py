@@ -20,8 +20,9 @@ from scoreroute.storage import ensure_checkpoint_dir
 
 # Relative standard deviation of the distinct-count sketch (about 1%, so 5% is over four sigma).
 DISTINCT_RSD = 0.01
-# Estimates below this are replaced by exact counts.
-EXACT_BELOW = 1_000
+# Estimates below this are replaced by exact counts. At about 1% error an estimate of a count
+# under 100 stays far below 200, so every such count is made exact.
+EXACT_BELOW = 200
 # Accuracy parameter of percentile_approx: rank error about 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
     """Return ``df`` marked for broadcast when it holds at most ``max_rows`` rows.
 
-    The count reads at most ``max_rows + 1`` rows of a small lookup, so the check is cheap. A larger
-    side is returned unmarked and Spark plans a shuffle join (AQE may still convert it at runtime).
+    The count reads at most ``max_rows + 1`` rows, so the check is cheap. ``bound_by`` may name a
+    cheaper input with at least as many rows as ``df`` (for example the raw table ``df``
+    aggregates), which proves the same bound without running the aggregation. A larger side is
+    returned unmarked and Spark plans a shuffle join (AQE may still convert it at runtime).
     """
-    n = df.limit(max_rows + 1).count()
+    n = (bound_by if bound_by is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

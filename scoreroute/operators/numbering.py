@@ -21,11 +21,14 @@ def number_within_groups(
     out_col: str = "row_number",
     ranges_per_group: int = 64,
     max_groups: int = 100_000,
+    groups_bound: int | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = 1-based rank of each row within its group by ``order_col`` ascending, NULL first.
 
     ``order_col`` must be numeric and unique within a group (ties are numbered arbitrarily). The
-    number of groups must be small (it is checked); rows per group may be unbounded.
+    number of groups must be small: pass ``groups_bound`` when it is known by construction (for
+    example hash buckets), otherwise it is counted against ``max_groups``. Rows per group may be
+    unbounded.
     """
     fractions = [i / ranges_per_group for i in range(1, ranges_per_group)]
     key = F.col(order_col)
@@ -34,7 +37,7 @@ def number_within_groups(
         .groupBy(group_col)
         .agg(F.percentile_approx(key, fractions, 10_000).alias("_splits") if fractions else F.array().alias("_splits"))
     )
-    splits = bounded_broadcast(splits, max_groups)
+    splits = F.broadcast(splits) if groups_bound is not None and groups_bound <= max_groups else bounded_broadcast(splits, max_groups)
     sub = F.when(key.isNull(), F.lit(-1)).otherwise(
         F.coalesce(F.size(F.filter(F.col("_splits"), lambda s: s <= key)), F.lit(0))
     )
@@ -42,7 +45,12 @@ def number_within_groups(
     counts = ranged.groupBy(group_col, "_sub").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group_col).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(group_col, "_sub", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    offsets = bounded_broadcast(offsets, max_groups * (ranges_per_group + 1))
+    offset_rows = max_groups * (ranges_per_group + 1)
+    offsets = (
+        F.broadcast(offsets)
+        if groups_bound is not None and groups_bound <= max_groups
+        else bounded_broadcast(offsets, offset_rows)
+    )
     local = Window.partitionBy(group_col, "_sub").orderBy(key.asc_nulls_first())
     return (
         ranged.join(offsets, [group_col, "_sub"], "left")

@@ -20,7 +20,8 @@ def payload_batches(messages: DataFrame, buckets: int = 16, max_messages: int =
     if buckets < 1 or max_messages < 1:
         raise ValueError("buckets and max_messages must be positive")
     bucketed = messages.withColumn("bucket", F.coalesce(F.pmod(F.col("key"), F.lit(buckets)), F.lit(0)).cast("int"))
-    numbered = number_within_groups(bucketed, "bucket", "key", out_col="_number")
+    # Bucket ids come from pmod, so there are at most ``buckets`` groups.
+    numbered = number_within_groups(bucketed, "bucket", "key", out_col="_number", groups_bound=buckets)
     chunked = numbered.withColumn("chunk", F.floor((F.col("_number") - 1) / F.lit(max_messages)).cast("int"))
     message = F.struct("message_id", "key", "data")
     return chunked.groupBy("bucket", "chunk").agg(

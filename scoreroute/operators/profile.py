@@ -74,7 +74,7 @@ def unmatched_intents(scores: DataFrame, rules: DataFrame) -> DataFrame:
 
     Entries are aggregated per key first, so the anti join sees one row per key.
     """
-    rule_keys = bounded_broadcast(rules.where(F.col("intent").isNotNull()).select("intent").distinct())
+    rule_keys = bounded_broadcast(rules.where(F.col("intent").isNotNull()).select("intent").distinct(), bound_by=rules)
     return key_usage(scores).join(rule_keys, "intent", "left_anti")
 
 
@@ -99,9 +99,13 @@ def near_miss_intents(scores: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rule_keys = rules.where(F.col("intent").isNotNull()).select("intent").distinct()
     counts = explode_scores(scores).groupBy("intent").agg(F.count(F.lit(1)).alias("n_items"))
-    unmatched = counts.join(bounded_broadcast(rule_keys), "intent", "left_anti").withColumn("_fold", fold_keys("intent"))
+    unmatched = counts.join(bounded_broadcast(rule_keys, bound_by=rules), "intent", "left_anti").withColumn(
+        "_fold", fold_keys("intent")
+    )
     folded_rules = rule_keys.select(F.col("intent").alias("rule_intent"), fold_keys("intent").alias("_fold"))
-    return unmatched.join(bounded_broadcast(folded_rules), "_fold", "inner").select("intent", "rule_intent", "n_items")
+    return unmatched.join(bounded_broadcast(folded_rules, bound_by=rules), "_fold", "inner").select(
+        "intent", "rule_intent", "n_items"
+    )
 
 
 def late_arrival_report(scores: DataFrame, late_after_micros: int = MICROS_PER_DAY) -> DataFrame:

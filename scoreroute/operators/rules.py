@@ -41,11 +41,14 @@ def effective_rules(rules: DataFrame) -> DataFrame:
 
 
 def rule_lookup(rules: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Effective rules renamed for joining, broadcast when their size is proven small."""
+    """Effective rules renamed for joining, broadcast when their size is proven small.
+
+    The reduced table has at most as many rows as the raw rule table, so the raw rows are counted.
+    """
     lookup = effective_rules(rules).select(
         F.col("intent").alias(_KEY), F.col("system_name").alias(_TARGET), F.lit(True).alias(_HIT)
     )
-    return bounded_broadcast(lookup, max_broadcast_rows)
+    return bounded_broadcast(lookup, max_broadcast_rows, bound_by=rules)
 
 
 def route_by_rules(
