@@ -102,3 +102,22 @@ def test_odd_lines(spark):
     check_lines(spark, df)
     reasons = {r["line_id"]: r["_reason"] for r in classify_lines(df).collect()}
     assert reasons[6] == "repeated_map_key" and reasons[11] == "not_a_json_object" and reasons[0] is None
+
+
+def test_messages_from_lines_match_python_parse(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from scoreroute.plans.ingest import intent_messages_from_json_lines
+    from scoreroute.plans.messages import build_messages, rules_of
+    from tests.compare import spark_rows
+
+    lines = spark.read.parquet(os.path.join(sf001, "raw_score_lines.parquet")).collect()
+    parsed = [strict_parse(r["line"]) for r in lines]
+    rows = [(p[0], None if p[1] is None else [k for k, _ in p[1]], None if p[1] is None else [v for _, v in p[1]])
+            for p in parsed if p not in ("blank", None)]
+    df = spark.createDataFrame(rows, "epk_id bigint, keys array<string>, vals array<double>")
+    scores = df.select("epk_id", F.when(F.col("keys").isNotNull(), F.map_from_arrays("keys", "vals")).alias("calibrated_score_array"))
+    want = build_messages(scores, rules_of(spark, sf001))
+    got = intent_messages_from_json_lines(spark, sf001)
+    cols = ["message_id", "key", "data"]
+    assert spark_rows(got, cols) == spark_rows(want, cols)
