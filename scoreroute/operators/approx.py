@@ -28,14 +28,18 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_entities_per_label(scores: DataFrame, rules: DataFrame, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per label: estimated distinct non-NULL entities and the exact number of items."""
+    """Per label: estimated distinct non-NULL entities and the exact number of items.
+
+    One pass builds a sketch per label; the per-label table (one row per target system) is
+    checkpointed, so checking its size and joining it read the small stored table. A second pass
+    counts distinct entities exactly, for the labels whose estimate is small only.
+    """
+    ensure_checkpoint_dir(scores.sparkSession)
     routed = routed_entries(scores, rules).select("epk_id", "system_name")
     estimates = routed.groupBy("system_name").agg(
         F.approx_count_distinct("epk_id", DISTINCT_RSD).alias("_est"), F.count(F.lit(1)).alias("n_items")
-    )
-    small = bounded_broadcast(
-        estimates.where(F.col("_est") < F.lit(exact_below)).select(F.col("system_name").alias("_label"))
-    )
+    ).checkpoint()
+    small = bounded_broadcast(estimates.where(F.col("_est") < F.lit(exact_below)).select(F.col("system_name").alias("_label")))
     exact = (
         routed.join(small, routed["system_name"].eqNullSafe(F.col("_label")), "inner")
         .groupBy("_label")
