@@ -36,6 +36,7 @@ RECORD_SCHEMA = T.StructType([T.StructField("epk_id", T.LongType()), T.StructFie
 
 
 def rules_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rule table ``priority, intent, system_name`` from ``tables_dir``."""
     return read_table(spark, tables_dir, "routing_rules", ["priority", "intent", "system_name"])
 
 
