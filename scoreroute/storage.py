@@ -14,13 +14,20 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint directory, setting a local one only when none is set."""
+    """Return the session's checkpoint directory.
+
+    When none is set, a local session (``local[...]`` master, as in tests) gets a fresh temporary
+    folder; any other master must name shared storage in ``spark.checkpoint.dir``, because a
+    folder on one machine is not visible to the executors.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to shared storage; jobs write their outputs under it")
     local = tempfile.mkdtemp(prefix="scoreroute-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
