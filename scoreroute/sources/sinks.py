@@ -14,9 +14,13 @@ from pyspark.sql.types import StructType
 from scoreroute.schemas import MESSAGE_SCHEMA
 
 
-def write_json_lines(df: DataFrame, path: str) -> str:
+# Largest number of records in one output file, so no file grows with one task's share of the data.
+MAX_RECORDS_PER_FILE = 1_000_000
+
+
+def write_json_lines(df: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> str:
     """Write one JSON object per row into a folder that must not exist yet."""
-    df.write.mode("errorifexists").json(path)
+    df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).json(path)
     return path
 
 
@@ -25,9 +29,9 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType = MESSAGE
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
-def write_table(df: DataFrame, path: str) -> str:
+def write_table(df: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> str:
     """Write a Parquet table into a folder that must not exist yet."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).parquet(path)
     return path
 
 
