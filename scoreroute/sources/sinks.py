@@ -20,13 +20,18 @@ MAX_RECORDS_PER_FILE = 1_000_000
 
 def write_json_lines(df: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> str:
     """Write one JSON object per row into a folder that must not exist yet."""
-    df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).json(path)
+    (
+        df.write.mode("errorifexists")
+        .option("maxRecordsPerFile", max_records_per_file)
+        .option("ignoreNullFields", "true")
+        .json(path)
+    )
     return path
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType = MESSAGE_SCHEMA) -> DataFrame:
     """Read JSON Lines back under an explicit schema (inference would type a "NaN" score as text)."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return spark.read.schema(schema).option("mode", "FAILFAST").option("allowNonNumericNumbers", "true").json(path)
 
 
 def write_table(df: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> str:
@@ -41,5 +46,5 @@ def read_table_at(spark: SparkSession, path: str) -> DataFrame:
 
 def write_payload_documents(payloads: DataFrame, path: str, payload_col: str = "payload") -> str:
     """Write each payload row as one JSON document ``{"payload": [...]}`` per line."""
-    payloads.select(payload_col).write.mode("errorifexists").json(path)
+    payloads.select(payload_col).write.mode("errorifexists").option("ignoreNullFields", "true").json(path)
     return path
