@@ -203,22 +203,26 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def _split_lines(batch: DataFrame) -> dict[str, DataFrame]:
-    classified = classify_lines(batch)
-    keep = ~F.col("_blank")
+def _classify(batch: DataFrame) -> DataFrame:
+    return classify_lines(batch).where(~F.col("_blank"))
+
+
+def _split_lines(classified: DataFrame) -> dict[str, DataFrame]:
+    ok = F.col("_reason").isNull()
     return {
-        "parsed": classified.where(keep & F.col("_reason").isNull()).select(
+        "parsed": classified.where(ok).select(
             "line_id", F.col("_parsed.epk_id").alias("epk_id"), F.col("_parsed.calibrated_score_array").alias("calibrated_score_array")
         ),
-        "quarantine": classified.where(keep & F.col("_reason").isNotNull()).select(
-            "line_id", "file_name", "line", F.col("_reason").alias("reason")
-        ),
+        "quarantine": classified.where(~ok).select("line_id", "file_name", "line", F.col("_reason").alias("reason")),
     }
 
 
 def start_json_ingest(lines: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append valid lines as typed rows and invalid lines to a quarantine, once each across restarts."""
-    return _start(lines, "append", batch_writer(out_root, _split_lines), checkpoint, available_now)
+    """Append valid lines as typed rows and invalid lines to a quarantine, once each across restarts.
+
+    Each micro-batch is parsed once and both tables are written from the persisted result.
+    """
+    return _start(lines, "append", batch_writer(out_root, _split_lines, prepare=_classify), checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:

@@ -21,19 +21,33 @@ from pyspark.sql import types as T
 COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
 
 
-def batch_writer(root: str, parts: Callable[[DataFrame], dict[str, DataFrame]] | None = None) -> Callable[[DataFrame, int], None]:
+def batch_writer(
+    root: str,
+    parts: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch under ``root`` with a commit record.
 
-    ``parts`` splits a micro-batch into named tables written in the same attempt (for example
-    parsed rows and quarantined lines); by default the batch is one table named ``rows``. Table
-    ``name`` of batch ``b`` lands in ``root/data/name/batch_id=b/attempt=<token>``.
+    ``prepare`` transforms the micro-batch once (for example parsing lines); ``parts`` splits the
+    result into named tables written in the same attempt (for example parsed rows and quarantined
+    lines). When there are several tables the prepared batch is persisted while they are written,
+    so it is computed once. By default the batch is one table named ``rows``. Table ``name`` of
+    batch ``b`` lands in ``root/data/name/batch_id=b/attempt=<token>``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         token = uuid.uuid4().hex
-        tables = parts(batch) if parts else {"rows": batch}
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{root}/data/{name}/batch_id={batch_id}/attempt={token}")
+        data = prepare(batch) if prepare else batch
+        tables = parts(data) if parts else {"rows": data}
+        cached = len(tables) > 1
+        if cached:
+            data.persist()
+        try:
+            for name, df in tables.items():
+                df.write.mode("errorifexists").parquet(f"{root}/data/{name}/batch_id={batch_id}/attempt={token}")
+        finally:
+            if cached:
+                data.unpersist()
         record = batch.sparkSession.createDataFrame([(int(batch_id), token)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{root}/commits/batch_id={batch_id}/attempt={token}")
 

@@ -69,3 +69,20 @@ def test_messages_and_counts_survive_restart(spark):
 
     latest = {r["epk_id"]: (r["calibrated_score_array"], r["scored_at"]) for r in jobs.read_latest_maps(spark, out_latest).collect()}
     assert latest[1] == ({"b": 1.0, "a": 2.0}, t(2)) and latest[2] == ({}, t(5)) and None not in latest
+
+
+def test_json_ingest_lands_each_line_once(spark):
+    landing = tempfile.mkdtemp(prefix="lines-")
+    out = tempfile.mkdtemp(prefix="ingest-")
+    ck = tempfile.mkdtemp(prefix="ck-")
+    # Lines made up for the test, the broken ones on purpose.
+    first = [(1, "f1", '{"epk_id": 1, "calibrated_score_array": {"a": 1.5}}'), (2, "f1", '{"epk_id": "2"}'), (3, "f1", "  ")]
+    second = [(4, "f2", '{"epk_id": 4, "calibrated_score_array": {"a": "NaN", "a": 2}}'), (5, "f2", '{"calibrated_score_array": null}')]
+    for batch in (first, second):
+        spark.createDataFrame(batch, "line_id long, file_name string, line string").coalesce(1).write.mode("append").parquet(landing)
+        jobs.start_json_ingest(jobs.read_line_stream(spark, landing), out, ck).awaitTermination()
+    jobs.start_json_ingest(jobs.read_line_stream(spark, landing), out, ck).awaitTermination()
+    parsed = {r["line_id"]: (r["epk_id"], r["calibrated_score_array"]) for r in jobs.read_ingested(spark, out).collect()}
+    assert parsed == {1: (1, {"a": 1.5}), 5: (None, None)}
+    bad = {r["line_id"]: r["reason"] for r in jobs.read_ingest_quarantine(spark, out).collect()}
+    assert bad == {2: "schema_mismatch", 4: "repeated_map_key"}
