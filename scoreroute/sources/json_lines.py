@@ -8,9 +8,11 @@ quarantined.
 
 Parsing runs in the JVM with ``from_json`` in permissive mode: Spark's JSON reader refuses quoted
 ids, fractional ids, ids beyond 64 bits, lists or text where the map belongs, text scores and
-truncated lines, and marks them in a corrupt-record column. Two checks it does not make are added
-as column expressions: the line must hold nothing after its closing brace, and map keys must not
-repeat (Spark keeps both copies, so the map's key set is smaller than its size).
+truncated lines, and marks them in a corrupt-record column. Checks it does not make are added as
+column expressions: the line must hold nothing after its closing brace; map keys must not repeat
+(Spark keeps both copies, so the map's key set is smaller than its size); and non-finite scores
+must use one of the three spellings above. Spark also reads ``+Infinity``, ``+INF`` and ``-INF``.
+The spelling check runs only on lines that contain ``INF`` or ``+``.
 """
 
 from __future__ import annotations
@@ -34,6 +36,23 @@ REASON_SCHEMA = "schema_mismatch"
 REASON_REPEATED_KEY = "repeated_map_key"
 
 
+# A JSON string literal (possessive, so long strings do not grow the regex stack).
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# Non-finite spellings Spark accepts bare but the line rules do not.
+_BARE_ODD_NON_FINITE = r"(^|[^A-Za-z0-9_])([+-]?INF|\+Infinity|\+NaN)"
+# Text of a score value once Spark has read it as a string: a number, or an allowed non-finite
+# spelling (quoted values keep their text; bare non-finite values come back quoted).
+_SCORE_TEXT_OK = r'^(-?[0-9].*|NaN|Infinity|-Infinity|"NaN"|"Infinity"|"-Infinity")$'
+
+
+def _odd_non_finite(line: Column) -> Column:
+    """True when a score uses a non-finite spelling other than NaN, Infinity or -Infinity."""
+    bare = F.regexp_like(F.regexp_replace(line, _STRING_LITERAL, '""'), F.lit(_BARE_ODD_NON_FINITE))
+    as_text = F.from_json(line, "calibrated_score_array MAP<STRING, STRING>").getField("calibrated_score_array")
+    quoted = F.exists(F.map_values(as_text), lambda v: v.isNotNull() & ~F.regexp_like(v, F.lit(_SCORE_TEXT_OK)))
+    return F.coalesce(bare | quoted, F.lit(False))
+
+
 def _is_blank(line: Column) -> Column:
     return line.isNull() | F.regexp_like(line, F.lit(r"^\s*$"))
 
@@ -52,6 +71,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
             F.when(F.get_json_object(line, "$").isNull(), F.lit(REASON_MALFORMED)).otherwise(F.lit(REASON_SCHEMA)),
         )
         .when(F.size(F.array_distinct(F.map_keys(scores))) < F.size(scores), F.lit(REASON_REPEATED_KEY))
+        .when((line.contains("INF") | line.contains("+")) & _odd_non_finite(line), F.lit(REASON_SCHEMA))
     )
     return (
         lines.withColumn("_blank", _is_blank(line))

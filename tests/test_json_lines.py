@@ -94,6 +94,12 @@ ODD_LINES = [
     '{"epk_id": 11} trailing',
     '{"epk_id": 12, "calibrated_score_array": {"": 3.5, "c\\u0301": 1}}',
     "{'epk_id': 13}",
+    '{"epk_id": 14, "calibrated_score_array": {"a": +Infinity}}',
+    '{"epk_id": 15, "calibrated_score_array": {"a": +INF, "b": 1.0}}',
+    '{"epk_id": 16, "calibrated_score_array": {"a": -INF}}',
+    '{"epk_id": 17, "calibrated_score_array": {"a": "+INF"}}',
+    '{"epk_id": 18, "calibrated_score_array": {"x+INF": 2.0, "y": 1e+5, "z": "-Infinity"}}',
+    '{"epk_id": 19, "calibrated_score_array": {"note: +Infinity": 1E-3}}',
 ]
 
 
