@@ -66,15 +66,39 @@ def committed_attempts(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return [(int(r["batch_id"]), r["attempt"]) for r in rows]
 
 
+BASE_SCHEMA = T.StructType([T.StructField("upto", T.LongType()), T.StructField("attempt", T.StringType())])
+
+
+def _latest_base(spark: SparkSession, root: str, table: str) -> tuple[int, str] | None:
+    """(last batch id covered, attempt token) of the newest committed compaction of ``table``."""
+    try:
+        rows = spark.read.schema(BASE_SCHEMA).json(f"{root}/base_commits/{table}/*/*").orderBy(F.col("upto").desc()).limit(1).collect()
+    except Exception as exc:  # the table has never been compacted
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+    return (int(rows[0]["upto"]), rows[0]["attempt"]) if rows else None
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, table: str = "rows") -> DataFrame:
-    """All committed rows of one table, with the ``batch_id`` they were written in (one scan)."""
-    attempts = committed_attempts(spark, root)
+    """All committed rows of one table, with the ``batch_id`` they were written in (one scan).
+
+    After a compaction the rows come from its base table (tagged with the last batch id it
+    covers) plus the batches committed after it.
+    """
+    base = _latest_base(spark, root, table)
+    upto = base[0] if base else -1
+    attempts = [(b, a) for b, a in committed_attempts(spark, root) if b > upto]
     with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
-    if not attempts:
-        return spark.createDataFrame([], with_batch).drop("attempt")
-    base = f"{root}/data/{table}"
-    paths = [f"{base}/batch_id={b}/attempt={a}" for b, a in attempts]
-    return spark.read.schema(with_batch).option("basePath", base).parquet(*paths).drop("attempt")
+    out = spark.createDataFrame([], with_batch).drop("attempt")
+    if base:
+        stored = spark.read.schema(schema).parquet(f"{root}/base/{table}/upto={base[0]}/attempt={base[1]}")
+        out = out.unionByName(stored.withColumn("batch_id", F.lit(base[0]).cast("bigint")))
+    if attempts:
+        data = f"{root}/data/{table}"
+        paths = [f"{data}/batch_id={b}/attempt={a}" for b, a in attempts]
+        out = out.unionByName(spark.read.schema(with_batch).option("basePath", data).parquet(*paths).drop("attempt"))
+    return out
 
 
 def current_rows(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], table: str = "rows") -> DataFrame:
@@ -85,6 +109,26 @@ def current_rows(spark: SparkSession, root: str, schema: T.StructType, keys: Seq
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], table: str = "rows") -> int | None:
+    """Store the current row per key of an update-mode table as a new base; return the batch id it covers.
+
+    Readers then read the base plus later batches only, so reading stays proportional to the
+    number of keys rather than to the number of micro-batches. The base is written to a fresh
+    folder and committed by a record written after it; earlier files are left in place.
+    """
+    attempts = committed_attempts(spark, root)
+    if not attempts:
+        return None
+    upto = attempts[-1][0]
+    current = current_rows(spark, root, schema, keys, table)
+    rows = [f.name for f in schema.fields]
+    token = uuid.uuid4().hex
+    current.select(*rows).write.mode("errorifexists").parquet(f"{root}/base/{table}/upto={upto}/attempt={token}")
+    record = spark.createDataFrame([(upto, token)], BASE_SCHEMA)
+    record.coalesce(1).write.mode("errorifexists").json(f"{root}/base_commits/{table}/upto={upto}/attempt={token}")
+    return upto
+
+
 def latest_batch(spark: SparkSession, root: str, schema: T.StructType, table: str = "rows") -> DataFrame:
     """The rows of the latest committed batch (the table a complete-mode stream keeps)."""
     attempts = committed_attempts(spark, root)

@@ -6,8 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from scoreroute.streaming import jobs
-from scoreroute.streaming.sinks import batch_writer, committed_attempts, current_rows, read_batches
+from scoreroute.schemas import MESSAGE_SCHEMA
 from scoreroute.streaming.jobs import PAIR_COUNT_SCHEMA
+from scoreroute.streaming.sinks import batch_writer, committed_attempts, compact, current_rows, read_batches
 
 SCORE_DDL = "epk_id bigint, keys array<string>, vals array<double>, scored_at timestamp, ingested_at timestamp"
 
@@ -36,6 +37,11 @@ def test_sink_reads_one_attempt_per_batch(spark):
     assert [b for b, _ in committed_attempts(spark, root)] == [0, 1]
     assert read_batches(spark, root, PAIR_COUNT_SCHEMA).count() == 2
     assert current_rows(spark, root, PAIR_COUNT_SCHEMA, ["system_name", "epk_id"]).first()["n_items"] == 5
+    assert compact(spark, root, PAIR_COUNT_SCHEMA, ["system_name", "epk_id"]) == 1
+    write(rows.withColumn("epk_id", F.lit(9).cast("long")), 2)
+    current = {r["epk_id"]: r["n_items"] for r in current_rows(spark, root, PAIR_COUNT_SCHEMA, ["system_name", "epk_id"]).collect()}
+    assert current == {1: 5, 9: 2}
+    assert read_batches(spark, root, PAIR_COUNT_SCHEMA).count() == 2
 
 
 def test_messages_and_counts_survive_restart(spark):
@@ -54,6 +60,8 @@ def test_messages_and_counts_survive_restart(spark):
 
     land(spark, landing, [(1, ["b", "a"], [1.0, 2.0], t(2), t(2)), (None, ["z"], [3.0], t(2), t(2))])
     run()
+    compact(spark, out_msgs, MESSAGE_SCHEMA, ["key"])
+    compact(spark, out_counts, PAIR_COUNT_SCHEMA, ["system_name", "epk_id"])
     # Second delivery after the stop: a repeat row, a late row for entity 1 and a new entity.
     land(spark, landing, [(1, ["b", "a"], [1.0, 2.0], t(2), t(3)), (1, ["n"], [4.0], t(1), t(4)), (2, [], [], t(5), t(5))])
     run()
