@@ -60,6 +60,11 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
         first, last = first[good], last[good]
         parts.append(np.stack([place[first] + begin, first + begin, last + begin, gram[place[first]].view(np.int64)]))
     place, first, last, gram = np.concatenate([np.zeros((4, 0), np.int64), *parts], axis=1)
+    # An anchor's match starts may have been cut in two where a piece ended.
+    new = np.ones(len(place) + 1, bool)
+    new[1:-1] = (place[1:] != place[:-1]) | (first[1:] != last[:-1] + 1)
+    new = np.flatnonzero(new)
+    place, first, last, gram = place[new[:-1]], first[new[:-1]], last[new[1:] - 1], gram[new[:-1]]
     return {"place": place, "first": first, "last": last, "gram": gram.view(np.uint64), "doc": np.searchsorted(bounds, first, "right") - 1}
 
 
@@ -113,13 +118,14 @@ def shared_anchors(ids: np.ndarray, data: np.ndarray, bounds: np.ndarray, elsewh
     """Anchors that stand in other documents too, their surroundings and keys, and whether an earlier document of the chunk has the same."""
     found = anchors(data, bounds)
     holder = ids[found["doc"]]
-    order = np.argsort(found["gram"], kind="stable")
-    gram, ordered = found["gram"][order], holder[order]
+    short = (found["gram"] >> np.uint64(32)).astype(np.uint32)
+    order = np.argsort(short, kind="stable")
+    gram, ordered = short[order], holder[order]
     cuts = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])) if len(gram) else np.zeros(0, np.int64)
     several = np.maximum.reduceat(ordered, cuts) != np.minimum.reduceat(ordered, cuts) if len(gram) else np.zeros(0, bool)
-    known = np.union1d(gram[cuts[several]] if len(gram) else gram, elsewhere)
-    place = np.minimum(np.searchsorted(known, found["gram"]), max(len(known) - 1, 0))
-    mine = np.flatnonzero(known[place] == found["gram"]) if len(known) else np.zeros(0, np.int64)
+    known = np.union1d(gram[cuts[several]], elsewhere)
+    place = np.minimum(np.searchsorted(known, short), max(len(known) - 1, 0))
+    mine = np.flatnonzero(known[place] == short) if len(known) else np.zeros(0, np.int64)
     found = {k: v[mine] for k, v in found.items()}
     text, key = surroundings(data, bounds, found)
     _, first, inverse = np.unique(key, return_index=True, return_inverse=True)
@@ -135,7 +141,7 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text is empty; ids are 64-bit integers, and rows that share an id are never matched with each other.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    chunks, shards = in_chunks(texts, "id", docs_per_chunk), np.uint64(shard_count(docs))
+    chunks, shards = in_chunks(texts, "id", docs_per_chunk), np.uint64(shard_count(docs, 2048))
 
     def by_shard(chunk: int, key: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
         """One row for each shard, with the columns' values as bytes."""
@@ -153,10 +159,10 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def list_anchors(asked: pa.Table) -> pa.Table:
         _, data, bounds = chunk_of(asked)
         gram = np.unique(anchors(data, bounds)["gram"])
-        return by_shard(asked[CHUNK][0].as_py(), gram, {"grams": gram})
+        return by_shard(asked[CHUNK][0].as_py(), gram, {"grams": (gram >> np.uint64(32)).astype(np.uint32)})
 
     def find_shared(listed: pa.Table) -> pa.Table:
-        grams = unpack(listed["grams"], np.uint64)
+        grams = unpack(listed["grams"], np.uint32)
         known, count = np.unique(np.concatenate(grams), return_counts=True)
         shared = [g[count[np.searchsorted(known, g)] > 1].tobytes() for g in grams]
         return pa.table({"chunk": listed["chunk"], "grams": pa.array(shared, pa.binary())})
@@ -165,38 +171,42 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
         if not len(asked):
             return by_shard(0, np.zeros(0, np.uint64), {c: np.zeros(0) for c in ("key", "holder", "limits", "around")})
         ids, data, bounds = chunk_of(asked)
-        elsewhere = np.concatenate([np.zeros(0, np.uint64), *unpack(shared["grams"], np.uint64)])
+        elsewhere = np.concatenate([np.zeros(0, np.uint32), *unpack(shared["grams"], np.uint32)])
         found, text, key, later = shared_anchors(ids, data, bounds, elsewhere)
         one = np.flatnonzero(~later)
         one = one[np.unique(key[one], return_index=True)[1]]
-        # A match may start up to REACH bytes before its anchor, within the document.
-        left, right = found["place"] - bounds[found["doc"]], bounds[found["doc"] + 1] - found["place"]
-        limits = np.stack([np.maximum(0, MATCH - right), np.minimum(REACH, left)], axis=1).astype(np.int16)
-        rows = {"key": key, "holder": ids[found["doc"]], "limits": limits, "around": text}
-        return by_shard(asked[CHUNK][0].as_py(), found["gram"][one], {k: v[one] for k, v in rows.items()})
+        limits = np.stack([found["place"] - found["last"], found["place"] - found["first"]], axis=1)[one].astype(np.int16)
+        text, at = text[one], np.arange(WIDTH)
+        text[(at < REACH - limits[:, 1:]) | (at >= WIDTH - limits[:, :1])] = 0
+        rows = {"key": key[one], "holder": ids[found["doc"][one]], "limits": limits, "around": text}
+        return by_shard(asked[CHUNK][0].as_py(), found["gram"][one], rows)
 
     def scan(sent: pa.Table) -> pa.Table:
-        levels, matches = SuffixLevels(), []
-        for around, limits, holder in zip(unpack(sent["around"], np.uint8), unpack(sent["limits"], np.int16), unpack(sent["holder"], np.int64)):
+        keys, holders = unpack(sent["key"], np.uint64), unpack(sent["holder"], np.int64)
+        key, holder = np.concatenate(keys), np.concatenate(holders)
+        order = np.lexsort((holder, key))
+        # Whoever isn't the first with the same surroundings has an earlier holder for every match there.
+        mask = np.full(len(key), 0xFFFFFFFF, np.uint32)
+        mask[order[np.append(True, key[order][1:] != key[order][:-1])]] = 0
+        levels, matches, cuts = SuffixLevels(), [], np.cumsum([0, *map(len, keys)])
+        for begin, around, limits in zip(cuts, unpack(sent["around"], np.uint8), unpack(sent["limits"], np.int16)):
             low, high = limits.reshape(-1, 2).T.astype(np.int64)
-            count = high - low + 1
+            count = np.where(mask[begin : begin + len(low)] == 0, high - low + 1, 0)
             row = np.repeat(np.arange(len(low)), count)
             offset = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + low[row]
             start = row * WIDTH + REACH - offset
             match = span_hash(prefix_hash(around), start, start + MATCH)
-            levels.add(match, holder[row])
-            matches.append((match, row, offset))
-        earlier = []
-        for (match, row, offset), holder in zip(matches, unpack(sent["holder"], np.int64)):
+            levels.add(match, holder[begin + row])
+            matches.append((match, begin + row, offset.astype(np.uint8)))
+        for match, row, offset in matches:
             hit = levels.earliest(match) < holder[row]
-            mask = np.zeros(len(holder), np.uint32)
             np.bitwise_or.at(mask, row[hit], np.uint32(1) << offset[hit].astype(np.uint32))
-            earlier.append(mask.tobytes())
+        earlier = [mask[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
         return pa.table({"chunk": sent["chunk"], "key": sent["key"], "earlier": pa.array(earlier, pa.binary()), "grams": pa.array([b""] * len(earlier), pa.binary())})
 
     def cut(asked: pa.Table, answers: pa.Table) -> pa.Table:
         ids, data, bounds = chunk_of(asked)
-        elsewhere = np.concatenate([np.zeros(0, np.uint64), *unpack(answers["grams"], np.uint64)])
+        elsewhere = np.concatenate([np.zeros(0, np.uint32), *unpack(answers["grams"], np.uint32)])
         found, _, key, later = shared_anchors(ids, data, bounds, elsewhere)
         known = np.concatenate([np.zeros(0, np.uint64), *unpack(answers["key"], np.uint64)])
         masks = np.concatenate([np.zeros(0, np.uint32), *unpack(answers["earlier"], np.uint32)])
