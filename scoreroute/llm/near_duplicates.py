@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from scoreroute.llm.texts import mix, owners, packed, prefix_hash, signed, slices, span_hash, unpacked, word_hashes
 from scoreroute.storage import ensure_checkpoint_dir
 
-#: 27 bands of 5 slots: a pair of similarity 0.8 misses all of them once in 45,000 times.
-BANDS, BAND_SLOTS = 27, 5
+#: 36 bands of 6 slots: a pair of similarity 0.8 misses all of them once in 55,000 times.
+BANDS, BAND_SLOTS = 36, 6
 #: A prime, so that every step length runs through all slots.
-SLOTS = 137
+SLOTS = 223
 BLOCK = 256
 
 
