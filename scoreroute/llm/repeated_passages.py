@@ -6,7 +6,7 @@ anchors. Three steps share one distribution of the texts over chunks:
 
 1. chunks send their anchors' hashes to the index's shards and learn which ones other chunks hold too;
 2. they send the text around those anchors. A shard keeps it in a logarithmic family of suffix arrays:
-   each chunk's suffixes are a new level, equal-sized levels merge, so n batches leave about
+   every few chunks' suffixes are a new level, equal-sized levels merge, so n batches leave about
    log n levels. Every chunk's suffixes are then scanned against all levels for the earliest holder;
 3. chunks cut out every byte under a match that an earlier document holds.
 
@@ -15,6 +15,8 @@ A passage that many documents of a chunk share is sent once, for the earliest of
 
 from __future__ import annotations
 
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,8 @@ from scoreroute.llm.texts import CHUNK, in_chunks, mix, owners, prefix_hash, sha
 MATCH, GRAM = 50, 20
 REACH = MATCH - GRAM
 WIDTH = REACH + MATCH
+#: Chunks whose suffixes are sorted as one new level.
+CHUNKS_PER_LEVEL = 64
 #: Bytes hashed at once; small enough for the processor's cache.
 STEP = 1 << 17
 LOW = np.uint64((1 << 24) - 1)
@@ -70,13 +74,15 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
 
 def surroundings(data: np.ndarray, bounds: np.ndarray, found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The ``WIDTH`` bytes around each anchor, zero outside its document, and a hash of them and of their limits."""
-    at = found["place"][:, None] + np.arange(-REACH, MATCH)
-    low, high = bounds[found["doc"]][:, None], bounds[found["doc"] + 1][:, None]
-    inside = (at >= low) & (at < high)
-    text = np.where(inside, data[np.clip(at, 0, max(len(data) - 1, 0))], 0).astype(np.uint8)
+    padded = np.concatenate([np.zeros(REACH, np.uint8), data, np.zeros(MATCH, np.uint8)])
+    text = np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[found["place"]]
+    left, right = found["place"] - bounds[found["doc"]], bounds[found["doc"] + 1] - found["place"]
+    edge, at = np.flatnonzero((left < REACH) | (right < MATCH)), np.arange(-REACH, MATCH)
+    text[edge] *= (at >= -left[edge, None]) & (at < right[edge, None])
+    inside = np.minimum(left, REACH) * WIDTH + np.minimum(right, MATCH)
     row = np.arange(len(text)) * WIDTH
     key = np.concatenate([span_hash(prefix_hash(text[a : a + 4096].ravel()), row[: len(text[a : a + 4096])], row[: len(text[a : a + 4096])] + WIDTH) for a in range(0, len(text), 4096)] or [np.zeros(0, np.uint64)])
-    return text, mix(key + inside.sum(axis=1).astype(np.uint64) + mix(found["gram"]))
+    return text, mix(key + inside.astype(np.uint64) + mix(found["gram"]))
 
 
 class SuffixLevels:
@@ -86,12 +92,11 @@ class SuffixLevels:
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, match: np.ndarray, holder: np.ndarray) -> None:
-        while True:
-            order = np.lexsort((holder, match))
+        while len(match):
+            order = np.argsort(match)
             match, holder = match[order], holder[order]
-            new = np.ones(len(match), bool)
-            new[1:] = match[1:] != match[:-1]
-            match, holder = match[new], holder[new]
+            new = np.flatnonzero(np.append(True, match[1:] != match[:-1]))
+            match, holder = match[new], np.minimum.reduceat(holder, new)
             if not self.levels or len(self.levels[-1][0]) > 2 * len(match):
                 break
             old = self.levels.pop()
@@ -158,7 +163,8 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def list_anchors(asked: pa.Table) -> pa.Table:
         _, data, bounds = chunk_of(asked)
-        gram = np.unique(anchors(data, bounds)["gram"])
+        gram = np.sort(anchors(data, bounds)["gram"])
+        gram = gram[np.append(True, gram[1:] != gram[:-1])[: len(gram)]]
         return by_shard(asked[CHUNK][0].as_py(), gram, {"grams": (gram >> np.uint64(32)).astype(np.uint32)})
 
     def find_shared(listed: pa.Table) -> pa.Table:
@@ -196,11 +202,16 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
             offset = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + low[row]
             start = row * WIDTH + REACH - offset
             match = span_hash(prefix_hash(around), start, start + MATCH)
-            levels.add(match, holder[begin + row])
-            matches.append((match, begin + row, offset.astype(np.uint8)))
-        for match, row, offset in matches:
+            matches.append((match, begin + row, offset.astype(np.uint32)))
+        suffixes = []
+        for batch in batched(matches, CHUNKS_PER_LEVEL):
+            match, row, offset = map(np.concatenate, zip(*batch))
+            order = np.argsort(match)
+            suffixes.append((match[order], row[order], offset[order]))
+            levels.add(match[order], holder[row[order]])
+        for match, row, offset in suffixes:
             hit = levels.earliest(match) < holder[row]
-            np.bitwise_or.at(mask, row[hit], np.uint32(1) << offset[hit].astype(np.uint32))
+            np.bitwise_or.at(mask, row[hit], np.uint32(1) << offset[hit])
         earlier = [mask[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
         return pa.table({"chunk": sent["chunk"], "key": sent["key"], "earlier": pa.array(earlier, pa.binary()), "grams": pa.array([b""] * len(earlier), pa.binary())})
 
@@ -221,8 +232,8 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
         start = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + found["first"][row]
         hit = (mask[row] >> (found["place"][row] - start).astype(np.uint32)) & 1 == 1
         cover = np.zeros(len(data) + 1, np.int32)
-        np.add.at(cover, start[hit], 1)
-        np.add.at(cover, start[hit] + MATCH, -1)
+        cover[start[hit]] += 1
+        cover[start[hit] + MATCH] -= 1
         gone = np.cumsum(cover[:-1]) > 0
         kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
         edges = np.zeros(len(data) + 1, bool)
