@@ -23,7 +23,7 @@ from scoreroute.operators.joins import bounded_broadcast
 from scoreroute.storage import ensure_checkpoint_dir
 
 SPACES = r"[\x20\x09-\x0D]"
-SLOTS_PER_ROW = 65_536
+SLOTS_PER_ROW = 8192
 
 
 def words_of(text: Column) -> Column:
@@ -77,7 +77,7 @@ def slots(sources: DataFrame, block_words: int, blocks_per_shard: int, seed: int
     offset = counted.withColumns({"first": F.coalesce(F.sum("count").over(order), F.lit(0)), "all": F.sum("count").over(Window.partitionBy(F.lit(0)))})
     rows = offset.where("count > 0").withColumn("row", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("count") - 1) / SLOTS_PER_ROW))))
     begin = F.col("row") * SLOTS_PER_ROW
-    each = rows.repartition("number", "row").withColumn("k", F.explode(F.sequence(begin, F.least(F.col("count"), begin + SLOTS_PER_ROW) - 1)))
+    each = rows.repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number", "row").withColumn("k", F.explode(F.sequence(begin, F.least(F.col("count"), begin + SLOTS_PER_ROW) - 1)))
     cut = each.withColumns({"turn": F.floor(F.col("k") / F.col("blocks")), "j": F.col("k") % F.col("blocks")})
     drawn = F.when(F.col("j") == F.col("full"), F.col("j")).otherwise(permuted(F.col("j"), F.col("full"), F.lit(seed), F.col("number"), F.col("turn")))
     place = permuted(F.col("first") + F.col("k"), F.col("all"), F.lit(seed))
@@ -138,7 +138,9 @@ def mix_sources(
 
     pieces = stream.select(*columns).select("number", "source", "id", "begin", F.explode(F.transform(numbers, piece)).alias("piece")).select("number", "source", "id", "begin", "piece.*")
     offset = F.col("begin") + F.col("first_word") - F.col("block") * block_words
-    drawn = pieces.join(slots(sources, block_words, blocks_per_shard, seed), ["number", "block"]).withColumns({"part": offset, "n_words": F.least(F.col("n"), F.col("take") - offset)})
+    # The slots grow with the corpus, which Spark can't tell from the few sources they come from: never broadcast them.
+    dealt = slots(sources, block_words, blocks_per_shard, seed).hint("merge")
+    drawn = pieces.join(dealt, ["number", "block"]).withColumns({"part": offset, "n_words": F.least(F.col("n"), F.col("take") - offset)})
     text = [F.array_join(F.slice("words", 1, F.col("n_words").cast("int")), " ").alias("text")] if with_text else []
     mix = drawn.where("n_words > 0").select("shard", "slot", "part", "source", F.col("id").alias(id_col), "first_word", "n_words", *text)
     return mix, listed.select(F.col("id").alias(id_col), "source", "size", "source_size", "target")
