@@ -60,6 +60,6 @@ def json_line_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def intent_messages_from_json_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse raw lines, quarantine the invalid ones, then route and emit one message per entity."""
-    root = ingest_lines(spark, tables_dir, out_dir)
+    root = ingest_lines(spark, tables_dir, out_dir and f"{out_dir}/lines")
     scores = read_ingested(spark, root, PARSED).select("epk_id", "calibrated_score_array")
-    return emit_messages(spark, build_messages(scores, rules_of(spark, tables_dir)), None, "messages-from-lines")
+    return emit_messages(spark, build_messages(scores, rules_of(spark, tables_dir)), out_dir and f"{out_dir}/messages", "messages-from-lines")

@@ -5,6 +5,8 @@ All state lives in tables and folders under paths the caller owns; nothing is ke
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,7 +55,7 @@ def changed_entity_messages(spark: SparkSession, tables_dir: str, out_dir: str |
     changed = merged.where(F.col("changed") & (F.size("calibrated_score_array") > 0))
     labelled = label_in_place(changed, rules_of(spark, tables_dir))
     messages = message_envelope(labelled)
-    return emit_messages(spark, messages, None, "changed-entity-messages")
+    return emit_messages(spark, messages, out_dir and f"{out_dir}/messages", "changed-entity-messages")
 
 
 # ---- incremental runs behind a stored high-water mark ----
@@ -71,7 +73,7 @@ def read_mark(spark: SparkSession, state_dir: str) -> tuple[int, int | None, str
     """The latest committed run: (run number, mark in epoch microseconds, output folder)."""
     marks = f"{state_dir}/marks"
     try:
-        last = spark.read.schema(MARK_SCHEMA).json(marks).orderBy(F.col("run").desc()).limit(1).collect()
+        last = spark.read.schema(MARK_SCHEMA).json(f"{marks}/*").where("run is not null").orderBy(F.col("run").desc()).limit(1).collect()
     except Exception as exc:  # an empty state folder has no marks yet
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return 0, None, None
@@ -94,16 +96,18 @@ def incremental_messages(
     """
     run, mark, _ = read_mark(spark, state_dir)
     lower = mark if mark is not None else initial_mark_micros
-    arrived = F.unix_micros(F.col("ingested_at"))
-    pending = scores.where(arrived > F.lit(lower))
-    upper = pending.agg(F.max(arrived)).first()[0]
+    # The column itself is compared, so that the filter reaches the Parquet scan.
+    arrived = F.col("ingested_at")
+    pending = scores.where(arrived > F.timestamp_micros(F.lit(lower)))
+    upper = pending.agg(F.unix_micros(F.max(arrived))).first()[0]
     if upper is None:
         return spark.createDataFrame([], MESSAGE_SCHEMA)
-    batch = pending.where(arrived <= F.lit(upper))
-    output = new_folder(spark, f"incremental-run-{run + 1}")
+    batch = pending.where(arrived <= F.timestamp_micros(F.lit(upper)))
+    output = f"{state_dir}/messages/{uuid.uuid4().hex}"
     write_json_lines(build_messages(batch, rules), output)
     record = spark.createDataFrame([(run + 1, int(upper), output)], MARK_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(f"{state_dir}/marks/run={run + 1}")
+    # A fresh folder for each attempt: one left half-written by a lost run is in nobody's way.
+    record.coalesce(1).write.mode("errorifexists").json(f"{state_dir}/marks/{uuid.uuid4().hex}")
     return read_json_lines(spark, output, MESSAGE_SCHEMA)
 
 

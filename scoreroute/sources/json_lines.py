@@ -54,13 +54,17 @@ def _odd_non_finite(line: Column) -> Column:
 
 
 def _is_blank(line: Column) -> Column:
-    return line.isNull() | F.regexp_like(line, F.lit(r"^\s*$"))
+    return line.isNull() | F.regexp_like(line, F.lit(r"^(?U:\s)*$"))
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_blank``, ``_parsed`` (struct of the typed fields) and ``_reason`` (NULL when valid)."""
     line = F.col(line_col)
     parsed = F.from_json(line, PARSE_SCHEMA, PARSE_OPTIONS)
+    # In an array, a line holding more than one value makes several elements, and wrapped as a
+    # field's value, brackets or braces after the object break the wrapping object.
+    alone = F.size(F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>")) == 1
+    wrapped = F.from_json(F.concat(F.lit('{"w":'), line, F.lit("}")), f"w STRING, {CORRUPT_FIELD} STRING", PARSE_OPTIONS)
     body = F.regexp_replace(line, r"^\s+|\s+$", "")
     scores = F.col("_parsed.calibrated_score_array")
     reason = (
@@ -70,6 +74,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
             F.col(f"_parsed.{CORRUPT_FIELD}").isNotNull(),
             F.when(F.get_json_object(line, "$").isNull(), F.lit(REASON_MALFORMED)).otherwise(F.lit(REASON_SCHEMA)),
         )
+        .when(~F.coalesce(alone, F.lit(False)) | wrapped[CORRUPT_FIELD].isNotNull(), F.lit(REASON_MALFORMED))
         .when(F.size(F.array_distinct(F.map_keys(scores))) < F.size(scores), F.lit(REASON_REPEATED_KEY))
         .when((line.contains("INF") | line.contains("+")) & _odd_non_finite(line), F.lit(REASON_SCHEMA))
     )

@@ -38,12 +38,12 @@ LINE_STREAM_SCHEMA = T.StructType(
 )
 
 
-def read_score_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def read_score_stream(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
     """A stream of score rows from Parquet files landing in ``path``, oldest files first."""
     return spark.readStream.schema(SCORE_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
     """A stream of raw JSON score lines from Parquet files landing in ``path``."""
     return spark.readStream.schema(LINE_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 

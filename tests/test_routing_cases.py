@@ -26,20 +26,13 @@ def rules_df(spark, rows):
     return spark.createDataFrame(rows, "priority int, intent string, system_name string")
 
 
-# A made-up sample: four entities, six entries, every score 20.42. The rules cover a key routed
-# to the text after its last dot, a key routed to another name, and a key without dots.
-SAMPLE_RULES = [
-    (237, "A07.01591.Bonus_turn_off", "Bonus_turn_off"),
-    (150, "A23.01639.Exchange_of_coins", "Exchange_of_coins"),
-    (302, "A02.01575.Reasons_for_loan_arrears", "loans_general_info"),
-    (115, "A31.12685.Bankruptcy", "Bankruptcy"),
-    (298, "public_services_quiz", "public_services"),
-]
+# Made up for this test: three entities with five entries. Every score differs, so a score that ends
+# up at the wrong intent shows.
+SAMPLE_RULES = [(1, "lost_card", "cards"), (2, "card_limit", "cards"), (3, "change_address", "profile"), (4, "mortgage_offer", "lending")]
 SAMPLE_SCORES = [
-    (545863491123, ["A07.01591.Bonus_turn_off", "A23.01639.Exchange_of_coins"], [20.42, 20.42]),
-    (545863491124, ["A23.01639.Exchange_of_coins"], [20.42]),
-    (545863491125, ["A02.01575.Reasons_for_loan_arrears"], [20.42]),
-    (545863491126, ["A31.12685.Bankruptcy", "public_services_quiz"], [20.42, 20.42]),
+    (71, ["change_address", "lost_card", "small_talk"], [0.125, 0.75, 0.5]),
+    (72, ["mortgage_offer"], [0.875]),
+    (73, ["card_limit"], [0.25]),
 ]
 
 
@@ -52,21 +45,12 @@ def items_by_key(messages):
 
 def test_sample_messages(spark):
     messages = build_messages(scores_df(spark, SAMPLE_SCORES), rules_df(spark, SAMPLE_RULES))
-    rows = messages.collect()
-    assert len(rows) == 4
-    assert {r["message_id"] for r in rows} == {12000}
-    assert all(r["key"] == r["data"]["epk_id"] for r in rows)
-    got = items_by_key(messages)
-    assert got[545863491123] == [
-        ("A07.01591.Bonus_turn_off", 20.42, "Bonus_turn_off"),
-        ("A23.01639.Exchange_of_coins", 20.42, "Exchange_of_coins"),
-    ]
-    assert got[545863491124] == [("A23.01639.Exchange_of_coins", 20.42, "Exchange_of_coins")]
-    assert got[545863491125] == [("A02.01575.Reasons_for_loan_arrears", 20.42, "loans_general_info")]
-    assert got[545863491126] == [
-        ("A31.12685.Bankruptcy", 20.42, "Bankruptcy"),
-        ("public_services_quiz", 20.42, "public_services"),
-    ]
+    assert all(r["message_id"] == 12000 and r["key"] == r["data"]["epk_id"] for r in messages.collect())
+    assert items_by_key(messages) == {
+        71: [("change_address", 0.125, "profile"), ("lost_card", 0.75, "cards"), ("small_talk", 0.5, "")],
+        72: [("mortgage_offer", 0.875, "lending")],
+        73: [("card_limit", 0.25, "cards")],
+    }
     assert messages.schema.fieldNames() == ["message_id", "key", "data"]
     assert messages.schema["data"].dataType.fieldNames() == ["product_intents", "epk_id"]
 
