@@ -127,3 +127,13 @@ def test_messages_from_lines_match_python_parse(spark, sf001):
     got = intent_messages_from_json_lines(spark, sf001)
     cols = ["message_id", "key", "data"]
     assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def test_text_after_the_object_is_quarantined(spark):
+    # Made-up damaged lines: something follows the object, or the line holds only white space.
+    bad = ['{"epk_id": 1}}', '{"epk_id": 1} junk }', '{"epk_id": 1} {"epk_id": 2}', '{"epk_id": 1}] junk }', '{"epk_id": 1}, {"epk_id": 2}']
+    blank = [" ", "　 \t", ""]
+    good = ['{"epk_id": 1}', ' {"epk_id": 2, "note": "a } b ] {"} ']
+    lines = spark.createDataFrame([(i, "f", x) for i, x in enumerate([*bad, *blank, *good])], "line_id long, file_name string, line string")
+    assert sorted(r.line for r in quarantine_lines(lines).collect()) == sorted(bad)
+    assert sorted(r.epk_id for r in parse_score_lines(lines).collect()) == [1, 2]

@@ -1,6 +1,7 @@
 """Snapshot upserts and incremental runs: idempotent merges and restarts without loss or repeats."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -63,3 +64,14 @@ def test_incremental_runs_resume_from_mark(spark, sf001):
         F.sum(F.size("calibrated_score_array"))
     ).first()[0]
     assert items == expected
+
+
+def test_half_written_mark_does_not_block_the_next_run(spark, sf001):
+    scores = read_table(spark, sf001, "score_maps", ["epk_id", "calibrated_score_array", "ingested_at"])
+    state = new_folder(spark, "incremental-lost-run")
+    # What a run leaves that is lost while it writes its mark: a folder without a finished file.
+    os.makedirs(f"{state.removeprefix('file:')}/marks/lost/_temporary/0")
+    mark = int(dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    assert incremental_messages(spark, scores, rules_of(spark, sf001), state, mark).count() > 0
+    assert read_mark(spark, state)[0] == 1
+    assert incremental_messages(spark, scores, rules_of(spark, sf001), state, mark).count() == 0
