@@ -5,17 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table (rows) that is broadcast to every executor; above it the join shuffles.
+# Largest lookup table that is broadcast to every executor; above either limit the join shuffles.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
-    """Return ``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+def bounded_broadcast(
+    df: DataFrame,
+    max_rows: int = MAX_BROADCAST_ROWS,
+    bound_by: DataFrame | None = None,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Return ``df`` marked for broadcast when it holds at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The count reads at most ``max_rows + 1`` rows, so the check is cheap. ``bound_by`` may name a
-    cheaper input with at least as many rows as ``df`` (for example the raw table ``df``
-    aggregates), which proves the same bound without running the aggregation. A larger side is
-    returned unmarked and Spark plans a shuffle join (AQE may still convert it at runtime).
+    Bytes are those of the rows as JSON text. The check reads at most ``max_rows + 1`` rows, so it
+    is cheap. ``bound_by`` may name a cheaper input that holds at least as much as ``df`` (for
+    example the raw table ``df`` aggregates), which proves the same bound without running the
+    aggregation. A larger side is returned unmarked and Spark plans a shuffle join, whose skewed
+    partitions adaptive execution splits.
     """
-    n = (bound_by if bound_by is not None else df).limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    measured = (bound_by if bound_by is not None else df).limit(max_rows + 1)
+    n, size = measured.agg(F.count(F.lit(1)), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(df) if n <= max_rows and (size or 0) <= max_bytes else df

@@ -8,18 +8,23 @@ rows before it from a small table of per-sub-range counts. The result is the exa
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreroute.operators.joins import bounded_broadcast
 
+# About how many rows one task numbers.
+ROWS_PER_RANGE = 1_000_000
+
 
 def number_within_groups(
     df: DataFrame,
     group_col: str,
     order_col: str,
     out_col: str = "row_number",
-    ranges_per_group: int = 64,
+    ranges_per_group: int | None = None,
     max_groups: int = 100_000,
     groups_bound: int | None = None,
 ) -> DataFrame:
@@ -28,8 +33,10 @@ def number_within_groups(
     ``order_col`` must be numeric and unique within a group (ties are numbered arbitrarily). The
     number of groups must be small: pass ``groups_bound`` when it is known by construction (for
     example hash buckets), otherwise it is counted against ``max_groups``. Rows per group may be
-    unbounded.
+    unbounded: by default the number of ranges follows the row count.
     """
+    if ranges_per_group is None:
+        ranges_per_group = max(1, -(-df.count() // (ROWS_PER_RANGE * (groups_bound or 1))))
     fractions = [i / ranges_per_group for i in range(1, ranges_per_group)]
     key = F.col(order_col)
     splits = (
@@ -57,3 +64,30 @@ def number_within_groups(
         .withColumn(out_col, F.col("_offset") + F.row_number().over(local))
         .drop("_sub", "_offset")
     )
+
+
+def number_within_cells(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    cell_cols: Sequence[str],
+    order_cols: Sequence[str],
+    out_col: str = "row_number",
+    total_col: str = "group_rows",
+) -> DataFrame:
+    """Add each row's 1-based number within its group, and the group's row count.
+
+    Rows are ordered by ``cell_cols``, then ``order_cols``, ascending with NULL first; NULL is a value
+    of a group like any other. Rows are numbered within their cell and shifted by the counts of the
+    cells before it, so a hot group spreads over as many tasks as it has cells.
+    """
+    # One struct as the key: unlike separate columns, its NULL fields equal each other in a join.
+    celled = df.withColumn("_cell", F.struct(*group_cols, *cell_cols))
+    counts = celled.groupBy("_cell").agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*[F.col(f"_cell.{c}") for c in group_cols])
+    before = group.orderBy(*[F.col(f"_cell.{c}") for c in cell_cols]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "_cell", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"), F.sum("_n").over(group).alias(total_col)
+    )
+    local = Window.partitionBy("_cell").orderBy(*order_cols)
+    numbered = celled.join(offsets, "_cell").withColumn(out_col, F.col("_offset") + F.row_number().over(local))
+    return numbered.drop("_cell", "_offset")

@@ -140,10 +140,6 @@ def score_stats(entries: DataFrame) -> DataFrame:
     )
 
 
-# Problems a score row can have, in sorted order.
-SCORE_ROW_PROBLEMS = ("empty_map", "infinite_score", "nan_score", "null_id", "null_map", "null_score")
-
-
 def score_map_problems(scores: DataFrame, keep: tuple[str, ...] = ("epk_id", "scored_at", "ingested_at")) -> DataFrame:
     """Score rows that cannot be routed cleanly, with the sorted distinct reasons; clean rows are absent."""
     m = F.col("calibrated_score_array")
@@ -180,12 +176,12 @@ def model_version_drift(entries: DataFrame) -> DataFrame:
     """Per (model_version, intent): rows, finite scores, their mean / min / max and the non-finite share.
 
     Compares calibration releases: a release that moves an intent's scores shifts its routing.
+    A NULL intent is a group of its own.
     """
     s = F.col("score")
     finite = F.when(is_finite(s), s)
     return (
-        entries.where(F.col("intent").isNotNull())
-        .groupBy("model_version", "intent")
+        entries.groupBy("model_version", "intent")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count(finite).alias("n_finite"),

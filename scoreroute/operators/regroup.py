@@ -41,10 +41,3 @@ def message_envelope(grouped: DataFrame, id_col: str = "epk_id", message_id: int
         F.col(id_col).alias("key"),
         F.struct(F.col("product_intents"), F.col(id_col).alias("epk_id")).alias("data"),
     )
-
-
-def flatten_messages(messages: DataFrame) -> DataFrame:
-    """One scalar row per item: ``entity_id, pos, intent, score, system_name`` (pos = index in the list)."""
-    return messages.select(
-        F.col("key").alias("entity_id"), F.posexplode("data.product_intents").alias("pos", "item")
-    ).select("entity_id", "pos", "item.intent", "item.score", "item.system_name")

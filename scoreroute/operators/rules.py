@@ -11,8 +11,6 @@ items, and the matched flag decides between target and default, so a NULL target
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,48 +89,54 @@ def route_single_rule(df: DataFrame, rule: DataFrame, key_col: str = "intent", o
     return joined.withColumn(out_col, label).drop(_KEY, _TARGET, _HIT)
 
 
-def rules_as_map(rules: DataFrame, max_rules: int = 100_000) -> Column:
-    """The effective rules as a map literal ``key -> [target]``, for labelling without a join.
+def _bucket(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
 
-    Each target is wrapped in a one-element array, so one lookup tells a matched NULL target
-    (``[NULL]``) from a missing key (NULL). Only for rule tables of proven small size: the rules
-    travel to the driver once and are embedded in the plan as a constant.
+def rules_in_buckets(rules: DataFrame, buckets: int) -> Column:
+    """The effective rules as one array of small maps ``key -> [target]``, for labelling without a join.
+
+    A key's hash names its map, so a lookup costs the same however many rules there are. Each target
+    is wrapped in a one-element array, which tells a matched NULL target (``[NULL]``) from a missing
+    key (NULL). The column is a scalar subquery: Spark builds the array when the query runs and sends
+    it to the tasks, so the rule table has to fit in one task's memory.
     """
-    eff = effective_rules(rules)
-    rows = eff.limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"rule table has more than {max_rules} keys; route by join instead")
-    # One JSON text literal instead of one literal per key: Catalyst folds it to a constant map.
-    text = json.dumps({r["intent"]: [r["system_name"]] for r in rows}, ensure_ascii=False)
-    return F.from_json(F.lit(text), "map<string,array<string>>")
+    filled = (
+        effective_rules(rules)
+        .groupBy(_bucket(F.col("intent"), buckets).cast("long").alias("id"))
+        .agg(F.collect_list(F.struct("intent", F.array("system_name"))).alias("entries"))
+    )
+    every = rules.sparkSession.range(buckets).join(filled, "id", "left")
+    in_order = F.array_sort(F.collect_list(F.struct("id", "entries")))
+    return every.agg(F.transform(in_order, lambda b: F.map_from_entries(b["entries"])).alias("rules")).scalar()
 
 
-def label_in_map(rule_map: Column, key: Column, default: str | None = UNMATCHED_LABEL) -> Column:
-    """Label of one key from :func:`rules_as_map`: matched target (even NULL), else the default."""
-    fallback = F.lit(default) if default is not None else F.lit(None).cast("string")
-    hit = F.try_element_at(rule_map, key)
-    return F.when(hit.isNull(), fallback).otherwise(hit.getItem(0))
+def label_in_buckets(rules: Column, buckets: int, key: Column, default: str | None = UNMATCHED_LABEL) -> Column:
+    """Label of one key from :func:`rules_in_buckets`: matched target (even NULL), else the default."""
+    hit = F.try_element_at(F.get(rules, _bucket(key, buckets)), key)
+    return F.coalesce(hit, F.array(F.lit(default).cast("string"))).getItem(0)
 
 
 def route_in_place(
-    scores: DataFrame,
-    rules: DataFrame,
-    id_col: str = "epk_id",
-    map_col: str = "calibrated_score_array",
-    max_rules: int = 100_000,
+    scores: DataFrame, rules: DataFrame, id_col: str = "epk_id", map_col: str = "calibrated_score_array"
 ) -> DataFrame:
     """Label every entry inside its own row: ``id, product_intents`` in map order, no shuffle.
 
     A NULL map gives NULL and an empty map an empty array; rows and ids are not merged.
     """
-    rule_map = rules_as_map(rules, max_rules)
+    buckets = max(1, rules.count())
     items = F.transform(
         F.map_entries(F.col(map_col)),
         lambda e: F.struct(
-            e["key"].alias("intent"), e["value"].alias("score"), label_in_map(rule_map, e["key"]).alias("system_name")
+            e["key"].alias("intent"),
+            e["value"].alias("score"),
+            label_in_buckets(F.col("_rules"), buckets, e["key"]).alias("system_name"),
         ),
     )
-    return scores.select(F.col(id_col), items.alias("product_intents"))
+    # Spark takes no subquery inside a lambda, so the rules come in as a column. The lambda names it
+    # only once: then Spark merges both projections, and no row carries the rules.
+    with_rules = scores.select(id_col, map_col, rules_in_buckets(rules, buckets).alias("_rules"))
+    return with_rules.select(F.col(id_col), items.alias("product_intents"))
 
 
 def route_null_default(df: DataFrame, rules: DataFrame, key_col: str = "intent", out_col: str = "system_name") -> DataFrame:
@@ -140,10 +144,6 @@ def route_null_default(df: DataFrame, rules: DataFrame, key_col: str = "intent",
     return route_by_rules(df, rules, key_col=key_col, out_col=out_col, default=None)
 
 
-# Problems reported by the rule table check.
-RULE_PROBLEMS = ("null_key", "null_target", "shadowed", "tie", "case_collision", "padded", "non_ascii")
-
-
 def rule_table_problems(rules: DataFrame) -> DataFrame:
     """One row per (distinct rule row, problem): ``priority, intent, system_name, problem``.
 

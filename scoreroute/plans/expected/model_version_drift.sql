@@ -8,4 +8,4 @@ SELECT model_version, intent, count(*) AS n_rows,
        min(score) FILTER (WHERE NOT isnan(score) AND NOT isinf(score)) AS min_score,
        max(score) FILTER (WHERE NOT isnan(score) AND NOT isinf(score)) AS max_score,
        (count(*) - count(*) FILTER (WHERE NOT isnan(score) AND NOT isinf(score))) / count(*) AS non_finite_share
-FROM unique_entries WHERE intent IS NOT NULL GROUP BY model_version, intent
+FROM unique_entries GROUP BY model_version, intent

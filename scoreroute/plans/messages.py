@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreroute.functions.maps import explode_scores, item_struct, singleton_items
+from scoreroute.operators.feeds import feed_parts, numbered_items
 from scoreroute.operators.latest import latest_scores
 from scoreroute.operators.payloads import payload_batches as wrap_payloads
+from scoreroute.operators.payloads import payload_chunks
 from scoreroute.operators.regroup import collect_items as regroup_items
-from scoreroute.operators.regroup import flatten_messages, message_envelope
+from scoreroute.operators.regroup import message_envelope
 from scoreroute.operators.rules import (
     route_by_rules,
     route_in_place as label_in_place,
@@ -26,13 +28,14 @@ from scoreroute.operators.rules import (
     single_rule,
 )
 from scoreroute.schemas import DEFAULT_MESSAGE_ID, ITEMS_TYPE, MESSAGE_SCHEMA
-from scoreroute.sources.sinks import read_json_lines, read_table_at, write_json_lines, write_payload_documents, write_table
+from scoreroute.sources.sinks import read_json_lines, write_json_lines, write_payload_documents, write_table
 from scoreroute.sources.tables import read_scores, read_table
 from scoreroute.storage import ensure_checkpoint_dir, new_folder
 
 INTENT_MESSAGES_SQL = (Path(__file__).with_name("intent_messages.sql")).read_text()
 
 RECORD_SCHEMA = T.StructType([T.StructField("epk_id", T.LongType()), T.StructField("product_intents", ITEMS_TYPE)])
+PAYLOAD_SCHEMA = T.StructType([T.StructField("payload", T.ArrayType(MESSAGE_SCHEMA))])
 
 
 def rules_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,8 +106,7 @@ def collect_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_items_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship messages flattened to one scalar row per item with its index."""
-    messages = build_messages(read_scores(spark, tables_dir), rules_of(spark, tables_dir))
-    return flatten_messages(messages)
+    return numbered_items(routed_rows(spark, tables_dir))
 
 
 def per_intent_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -143,13 +145,30 @@ def payload_batches(
 ) -> DataFrame:
     """Flagship messages wrapped into payload documents of at most ``max_messages`` in ``buckets`` buckets.
 
-    The messages are checkpointed once (the numbering reads them three times), the payloads are
-    kept as a Parquet table, and each payload is written as one ``{"payload": [...]}`` document.
+    Payloads are chosen by entity key before any message is built. The messages are then written
+    once, as ``{"payload": [...]}`` documents, and read back with their bucket and chunk.
     """
     ensure_checkpoint_dir(spark)
-    messages = build_messages(read_scores(spark, tables_dir), rules_of(spark, tables_dir)).checkpoint()
-    payloads = wrap_payloads(messages, buckets=buckets, max_messages=max_messages)
-    table = write_table(payloads, new_folder(spark, "payload-table"))
-    stored = read_table_at(spark, table)
-    write_payload_documents(stored, out_dir or new_folder(spark, "payload-documents"))
-    return stored
+    scores, rules = read_scores(spark, tables_dir), rules_of(spark, tables_dir)
+    keys = scores.where(F.size("calibrated_score_array") > 0).select(F.col("epk_id").alias("key")).distinct()
+    chunks = payload_chunks(keys.checkpoint(), buckets, max_messages).checkpoint()
+    path = out_dir or new_folder(spark, "payload-documents")
+    write_payload_documents(wrap_payloads(build_messages(scores, rules), chunks=chunks), path)
+    documents = read_json_lines(spark, path, PAYLOAD_SCHEMA)
+    placed = documents.withColumn("_key", F.struct(F.col("payload")[0]["key"].alias("key"))).join(chunks, "_key")
+    return placed.select("bucket", "chunk", "payload")
+
+
+def system_feeds(spark: SparkSession, tables_dir: str, part_size: int = 100, out_dir: str | None = None) -> DataFrame:
+    """Each target system's own feed of entities and scores, in parts of at most ``part_size`` items.
+
+    ``feeds`` holds one folder for each system; items that no system takes go to ``set_aside``.
+    """
+    root = out_dir or new_folder(spark, "system-feeds")
+    routed = routed_rows_null_default(spark, tables_dir)
+    taken = F.coalesce(F.col("system_name"), F.lit("")) != ""
+    write_table(routed.where(~taken).select("epk_id", "intent", "score"), f"{root}/set_aside")
+    feeds = feed_parts(routed.where(taken), part_size)
+    feeds.write.mode("errorifexists").partitionBy("system_name").parquet(f"{root}/feeds")
+    # The declared schema keeps system names text; Spark would read a folder named 007 as a number.
+    return spark.read.schema(feeds.schema).parquet(f"{root}/feeds").select(*feeds.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreroute.functions import maps as map_fns
-from scoreroute.operators import approx, latest, profile
+from scoreroute.operators import approx, history, latest, profile, rule_changes
 from scoreroute.operators import dedupe as dedupe_ops
 from scoreroute.operators.rules import effective_rules as reduce_rules
 from scoreroute.operators.rules import rule_table_problems
@@ -173,3 +173,45 @@ def model_version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score statistics per calibration release and intent over the deduplicated log."""
     entries = _unique_entries(spark, tables_dir, ["intent", "score", "model_version"])
     return profile.model_version_drift(entries)
+
+
+def score_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The score log as a table of validity periods per entity and intent."""
+    periods = history.score_history(_entries(spark, tables_dir))
+    return read_table_at(spark, write_table(periods, out_dir or new_folder(spark, "score-history")))
+
+
+def score_reconciliation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per intent, how many entities' latest scores agree between the log and the maps.
+
+    The pairs that differ or are missing on one side are written as a table.
+    """
+    ensure_checkpoint_dir(spark)
+    maps = read_table(spark, tables_dir, "score_maps", ["epk_id", "calibrated_score_array", "scored_at", "ingested_at"])
+    pairs = history.compare_latest(_entries(spark, tables_dir), map_fns.explode_scores(maps, keep=("scored_at", "ingested_at"))).checkpoint()
+    write_table(pairs.where("status <> 'equal'"), out_dir or new_folder(spark, "score-differences"))
+    counts = [F.count_if(F.col("status") == s).alias(f"n_{s}") for s in ("equal", "different", "log_only", "maps_only")]
+    return pairs.groupBy("intent").agg(*counts)
+
+
+def _rule_versions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, "routing_rules_previous", ["priority", "intent", "system_name"]), rules_of(spark, tables_dir)
+
+
+def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return map_fns.explode_scores(read_scores(spark, tables_dir)).select("epk_id", "intent")
+
+
+def rule_table_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose target changed since the previous rule table, with the items and entities rerouted."""
+    return rule_changes.rule_table_diff(*_rule_versions(spark, tables_dir), _items(spark, tables_dir))
+
+
+def rule_change_handover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target system and entity, the intents it gains and loses by the current rule table."""
+    return rule_changes.rule_change_handover(*_rule_versions(spark, tables_dir), _items(spark, tables_dir))
+
+
+def rule_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rule table as ordered branches with key lists, and what each branch catches."""
+    return rule_changes.rule_branches(rules_of(spark, tables_dir), _items(spark, tables_dir))

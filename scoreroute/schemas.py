@@ -39,19 +39,6 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-# Long score log, one row per (entity, intent) score event.
-ENTRY_SCHEMA = T.StructType(
-    [
-        T.StructField("entry_id", T.LongType(), True),
-        T.StructField("epk_id", T.LongType(), True),
-        T.StructField("intent", T.StringType(), True),
-        T.StructField("score", T.DoubleType(), True),
-        T.StructField("scored_at", T.TimestampType(), True),
-        T.StructField("ingested_at", T.TimestampType(), True),
-        T.StructField("model_version", T.StringType(), True),
-    ]
-)
-
 # Routing rules: one row per (rule line, key); lower priority wins.
 RULE_SCHEMA = T.StructType(
     [

@@ -101,17 +101,3 @@ def quarantine_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str,
     return classified.where(~F.col("_blank") & F.col("_reason").isNotNull()).select(
         *keep, F.col(line_col), F.col("_reason").alias("reason")
     )
-
-
-def split_score_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Both outputs of one classification: (valid typed rows, quarantined lines)."""
-    classified = classify_lines(lines, line_col)
-    valid = classified.where(~F.col("_blank") & F.col("_reason").isNull()).select(
-        "line_id",
-        F.col("_parsed.epk_id").alias("epk_id"),
-        F.col("_parsed.calibrated_score_array").alias("calibrated_score_array"),
-    )
-    bad = classified.where(~F.col("_blank") & F.col("_reason").isNotNull()).select(
-        "line_id", "file_name", F.col(line_col), F.col("_reason").alias("reason")
-    )
-    return valid, bad

@@ -127,12 +127,3 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence
     record = spark.createDataFrame([(upto, token)], BASE_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{root}/base_commits/{table}/upto={upto}/attempt={token}")
     return upto
-
-
-def latest_batch(spark: SparkSession, root: str, schema: T.StructType, table: str = "rows") -> DataFrame:
-    """The rows of the latest committed batch (the table a complete-mode stream keeps)."""
-    attempts = committed_attempts(spark, root)
-    if not attempts:
-        return spark.createDataFrame([], schema)
-    b, a = attempts[-1]
-    return spark.read.schema(schema).parquet(f"{root}/data/{table}/batch_id={b}/attempt={a}")

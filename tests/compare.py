@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-TABLES = ("score_maps", "score_entries", "score_snapshot", "raw_score_lines", "routing_rules")
+TABLES = ("score_maps", "score_entries", "score_snapshot", "raw_score_lines", "routing_rules", "routing_rules_previous")
 
 
 def canon(v):
