@@ -24,6 +24,7 @@ def test_flagship_plan(spark, sf001):
 def test_route_in_place_has_no_shuffle(spark, sf001):
     df = messages.route_in_place(spark, sf001)
     plan = plan_text(df)
-    # Rule keys appear as literals in this plan, so look for exchange operators, not the word.
-    assert not re.search(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition|RoundRobinPartitioning)", plan)
+    # The rules are gathered in a subquery, whose lines hang off the projection by a colon.
+    scores = [line for line in plan.splitlines() if line.strip() and not line.lstrip().startswith(":")]
+    assert [re.sub(r"^[\s+-]*(\*\(\d+\) )?", "", line).split()[0] for line in scores] == ["AdaptiveSparkPlan", "Project", "FileScan"]
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
