@@ -91,16 +91,17 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``node, n, shingles`` for ``id, text``: the sets themselves."""
+    """``node, n, shingles, is_member, is_hub`` for ``id, text, is_member, is_hub``: the sets themselves."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, bounds in slices(batch.column("text")):
                 shingles, cuts = shingle_sets(data, bounds, words)
                 lists = pa.ListArray.from_arrays(cuts.astype(np.int32), signed(shingles))
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), pa.array(np.diff(cuts)), lists], ["node", "n", "shingles"])
+                node, *roles = (batch.column(c).slice(a, b - a) for c in ("id", "is_member", "is_hub"))
+                yield pa.RecordBatch.from_arrays([node, pa.array(np.diff(cuts)), lists, *roles], ["node", "n", "shingles", "is_member", "is_hub"])
 
-    return docs.mapInArrow(collect, "node long, n long, shingles array<long>")
+    return docs.mapInArrow(collect, "node long, n long, shingles array<long>, is_member boolean, is_hub boolean")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -161,16 +162,21 @@ def link_classes(classes: DataFrame, docs: DataFrame, words: int, percent: int)
     placed = classes.select("node", "n", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     placed = placed.join(shared, "bucket").checkpoint()
-    wanted = placed.select(F.col("node").alias("id")).distinct()
-    sets = full_sets(docs.join(wanted, "id", "left_semi"), words).dropDuplicates(["node", "n"]).checkpoint()
     weight = placed.groupBy("node").agg(F.sum("members").alias("weight"))
     hubs = placed.join(weight, "node").groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("node")).alias("node"), "n")).alias("hub"))
     hubs = hubs.select("bucket", (-F.col("hub.node")).alias("hub"), F.col("hub.n").alias("hub_n"))
     near_size = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
-    pairs = placed.join(hubs, "bucket").where((F.col("node") != F.col("hub")) & near_size).select("node", "hub").distinct()
-    hub_sets = sets.select(F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("shingles").alias("hub_shingles"))
+    pairs = placed.join(hubs, "bucket").where((F.col("node") != F.col("hub")) & near_size).select("node", "hub").distinct().checkpoint()
+
+    # Sets are the bulk of the data: each side of the comparison moves only those that it needs.
+    members = pairs.select(F.col("node").alias("id"), F.lit(True).alias("is_member"), F.lit(False).alias("is_hub"))
+    roles = members.unionByName(pairs.select(F.col("hub").alias("id"), F.lit(False).alias("is_member"), F.lit(True).alias("is_hub")))
+    roles = roles.unionByName(placed.select(F.col("node").alias("id"), F.lit(False).alias("is_member"), F.lit(False).alias("is_hub")))
+    wanted = roles.groupBy("id").agg(F.bool_or("is_member").alias("is_member"), F.bool_or("is_hub").alias("is_hub"))
+    sets = full_sets(docs.join(wanted, "id"), words).dropDuplicates(["node", "n"]).checkpoint()
+    hub_sets = sets.where("is_hub").select(F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("shingles").alias("hub_shingles"))
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
-    links = pairs.join(sets, "node").join(hub_sets, "hub").where(similar(common, F.col("n"), F.col("hub_n"), percent)).select(F.col("node").alias("a"), F.col("hub").alias("b")).checkpoint()
+    links = pairs.join(sets.where("is_member").select("node", "n", "shingles"), "node").join(hub_sets, "hub").where(similar(common, F.col("n"), F.col("hub_n"), percent)).select(F.col("node").alias("a"), F.col("hub").alias("b")).checkpoint()
 
     roots = components(links)
     rooted = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
