@@ -125,23 +125,26 @@ def mix_sources(
     stream = listed.where("size > 0").withColumn("begin", earlier(F.sum("size").over(within))).join(offsets, ["number", "bucket"]).withColumn("begin", F.col("begin") + F.col("ahead"))
     columns = ["number", "source", "id", "begin", "size"]
     if with_text:
-        texts = named.select("id", key, words_of(F.col("text")).alias("words")).dropDuplicates(["id", "version"])
+        texts = named.select("id", key, "text").dropDuplicates(["id", "version"])
         stream = stream.join(texts, ["id", "version"])
-        columns.append("words")
+        columns.append("text")
     numbers = F.sequence(F.floor(F.col("begin") / block_words), F.floor((F.col("begin") + F.col("size") - 1) / block_words))
 
-    def piece(block: Column) -> Column:
+    def piece(block: Column, words: Column) -> Column:
         first = F.greatest(block * block_words - F.col("begin"), F.lit(0))
         n = F.least(F.col("size"), (block + 1) * block_words - F.col("begin")) - first
-        words = [F.slice("words", (first + 1).cast("int"), n.cast("int")).alias("words")] if with_text else []
-        return F.struct(block.alias("block"), first.alias("first_word"), n.alias("n"), *words)
+        text = [F.array_join(F.slice(words, (first + 1).cast("int"), n.cast("int")), " ").alias("text")] if with_text else []
+        return F.struct(block.alias("block"), first.alias("first_word"), n.alias("n"), *text)
 
-    pieces = stream.select(*columns).select("number", "source", "id", "begin", F.explode(F.transform(numbers, piece)).alias("piece")).select("number", "source", "id", "begin", "piece.*")
+    # Texts move as strings, which take half the room of word arrays; the outer transform splits each text once.
+    split = F.array(words_of(F.col("text")) if with_text else F.lit(None))
+    cut = F.transform(split, lambda words: F.transform(numbers, lambda block: piece(block, words)))[0]
+    pieces = stream.select(*columns).select("number", "source", "id", "begin", F.explode(cut).alias("piece")).select("number", "source", "id", "begin", "piece.*")
     offset = F.col("begin") + F.col("first_word") - F.col("block") * block_words
     # The slots grow with the corpus, which Spark can't tell from the few sources they come from: never broadcast them.
     dealt = slots(sources, block_words, blocks_per_shard, seed).hint("merge")
     drawn = pieces.join(dealt, ["number", "block"]).withColumns({"part": offset, "n_words": F.least(F.col("n"), F.col("take") - offset)})
-    text = [F.array_join(F.slice("words", 1, F.col("n_words").cast("int")), " ").alias("text")] if with_text else []
+    text = [F.call_function("substring_index", "text", F.lit(" "), F.col("n_words").cast("int")).alias("text")] if with_text else []
     mix = drawn.where("n_words > 0").select("shard", "slot", "part", "source", F.col("id").alias(id_col), "first_word", "n_words", *text)
     return mix, listed.select(F.col("id").alias(id_col), "source", "size", "source_size", "target")
 
