@@ -1,4 +1,4 @@
--- Flagship routing as SQL text over two registered views, score_maps and routing_rules.
+-- Flagship routing as SQL text over two registered views, the score maps and the routing rules.
 -- A named subquery reduces the rules to one winner per key; a derived table explodes the maps
 -- with each entry's position; a second named subquery regroups the routed items per entity.
 WITH effective_rules AS (
@@ -6,7 +6,7 @@ WITH effective_rules AS (
          min(named_struct('priority', priority,
                           'null_target', system_name IS NULL,
                           'system_name', system_name)) AS winner
-  FROM routing_rules
+  FROM scoreroute_routing_rules
   WHERE intent IS NOT NULL
   GROUP BY intent
 ),
@@ -17,7 +17,7 @@ product_intents AS (
            'intent', a.intent,
            'score', a.score,
            'system_name', CASE WHEN r.intent IS NOT NULL THEN r.winner.system_name ELSE '' END))) AS items
-  FROM (SELECT epk_id, posexplode(calibrated_score_array) AS (pos, intent, score) FROM score_maps) AS a
+  FROM (SELECT epk_id, posexplode(calibrated_score_array) AS (pos, intent, score) FROM scoreroute_score_maps) AS a
   LEFT JOIN effective_rules AS r ON a.intent = r.intent
   GROUP BY a.epk_id
 )

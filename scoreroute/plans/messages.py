@@ -76,9 +76,13 @@ def write_json_lines_roundtrip(spark: SparkSession, tables_dir: str, out_dir: st
 
 
 def sql_over_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship routing as SQL text over temporary views ``score_maps`` and ``routing_rules``."""
-    read_scores(spark, tables_dir).createOrReplaceTempView("score_maps")
-    rules_of(spark, tables_dir).createOrReplaceTempView("routing_rules")
+    """The flagship routing as SQL text over temporary views.
+
+    The views are ``scoreroute_score_maps`` and ``scoreroute_routing_rules``, so that a session's own
+    ``score_maps`` stays as it is.
+    """
+    read_scores(spark, tables_dir).createOrReplaceTempView("scoreroute_score_maps")
+    rules_of(spark, tables_dir).createOrReplaceTempView("scoreroute_routing_rules")
     return spark.sql(INTENT_MESSAGES_SQL)
 
 

@@ -19,9 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreroute.functions.maps import explode_scores
 from scoreroute.functions.time import utc_hour_start
-from scoreroute.operators.regroup import message_envelope
+from scoreroute.operators.regroup import collect_items, message_envelope
 from scoreroute.operators.rules import route_by_rules
-from scoreroute.schemas import MESSAGE_SCHEMA
 from scoreroute.sources.json_lines import classify_lines
 from scoreroute.streaming.sinks import batch_writer, current_rows, read_batches
 
@@ -57,28 +56,32 @@ def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool)
 # ---- routed messages kept current ----
 
 
+ROUTED_ITEM_SCHEMA = T.StructType(
+    [
+        T.StructField("epk_id", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("intent", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("system_name", T.StringType()),
+    ]
+)
+
+
 def start_intent_messages(
     scores: DataFrame, rules: DataFrame, out_root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep each entity's routed message current; every micro-batch emits the changed messages.
+    """Keep each entity's routed message current by appending the items that arrive.
 
-    The per-entity item lists live in the aggregation state; an update emits the whole message of
-    every entity the batch touched.
+    The job keeps no state, and a micro-batch writes its own items only, however large the messages
+    of their entities have grown. :func:`read_intent_messages` assembles the messages.
     """
-    routed = route_by_rules(explode_scores(scores), rules)
-    grouped = routed.groupBy("epk_id").agg(
-        F.collect_list(F.struct("pos", "intent", "score", "system_name")).alias("_items")
-    )
-    items = F.transform(
-        F.sort_array("_items"),
-        lambda x: F.struct(x["intent"].alias("intent"), x["score"].alias("score"), x["system_name"].alias("system_name")),
-    )
-    messages = message_envelope(grouped.select("epk_id", items.alias("product_intents")))
-    return _start(messages, "update", batch_writer(out_root), checkpoint, available_now)
+    routed = route_by_rules(explode_scores(scores), rules).select(ROUTED_ITEM_SCHEMA.names)
+    return _start(routed, "append", batch_writer(out_root), checkpoint, available_now)
 
 
 def read_intent_messages(spark: SparkSession, out_root: str) -> DataFrame:
-    return current_rows(spark, out_root, MESSAGE_SCHEMA, ["key"]).select("message_id", "key", "data")
+    """One message per entity, built from all items committed so far."""
+    return message_envelope(collect_items(read_batches(spark, out_root, ROUTED_ITEM_SCHEMA)))
 
 
 # ---- running counts per target system ----

@@ -6,8 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from scoreroute.streaming import jobs
-from scoreroute.schemas import MESSAGE_SCHEMA
-from scoreroute.streaming.jobs import PAIR_COUNT_SCHEMA
+from scoreroute.streaming.jobs import PAIR_COUNT_SCHEMA, ROUTED_ITEM_SCHEMA
 from scoreroute.streaming.sinks import batch_writer, committed_attempts, compact, current_rows, read_batches
 
 SCORE_DDL = "epk_id bigint, keys array<string>, vals array<double>, scored_at timestamp, ingested_at timestamp"
@@ -60,7 +59,6 @@ def test_messages_and_counts_survive_restart(spark):
 
     land(spark, landing, [(1, ["b", "a"], [1.0, 2.0], t(2), t(2)), (None, ["z"], [3.0], t(2), t(2))])
     run()
-    compact(spark, out_msgs, MESSAGE_SCHEMA, ["key"])
     compact(spark, out_counts, PAIR_COUNT_SCHEMA, ["system_name", "epk_id"])
     # Second delivery after the stop: a repeat row, a late row for entity 1 and a new entity.
     land(spark, landing, [(1, ["b", "a"], [1.0, 2.0], t(2), t(3)), (1, ["n"], [4.0], t(1), t(4)), (2, [], [], t(5), t(5))])
@@ -71,6 +69,9 @@ def test_messages_and_counts_survive_restart(spark):
     assert msgs[1] == [("b", 1.0, "Y"), ("b", 1.0, "Y"), ("n", 4.0, None), ("a", 2.0, "X"), ("a", 2.0, "X")]
     assert msgs[None] == [("z", 3.0, "")]
     assert set(msgs) == {1, None}
+    # The second delivery wrote its own three items, not entity 1's whole message again.
+    written = read_batches(spark, out_msgs, ROUTED_ITEM_SCHEMA).groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert [r["count"] for r in written] == [3, 3]
 
     counts = {r["system_name"]: (r["n_items"], r["n_entities"]) for r in jobs.read_routed_counts(spark, out_counts).collect()}
     assert counts == {"X": (2, 1), "Y": (2, 1), None: (1, 1), "": (1, 0)}
