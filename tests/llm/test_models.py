@@ -56,3 +56,20 @@ def test_classifier_rejects_unlike_text(spark):
     assert sum(r[0] in kept for r in rows if r[3] == 1) >= 0.97 * 240
     assert classify_quality(docs, labels.limit(0)).where("kept").count() == len(rows) + 3
     assert classify_quality(docs.limit(0), labels).count() == 0
+
+
+def test_classifier_rejects_toxic_text(spark):
+    rng = random.Random(5)
+    # Made-up insults: some with unlikely letters, some made like all other words.
+    insults = [["zxqk", "qqjx"], ["r1001", "r1002", "r1003"]]
+    texts = [t.split() for t in made_up_corpus(rng, 1200, (80, 120))]
+    toxic = [i % 10 < 2 for i in range(len(texts))]
+    for i, words in enumerate(texts):
+        for _ in range(3 * toxic[i]):
+            words.insert(rng.randrange(len(words)), rng.choice(insults[i % 2]))
+    docs = spark.createDataFrame([(i, " ".join(t), "ab"[i % 2]) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, int(toxic[i])) for i in range(800)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in keep_good_documents(docs, labels).collect()}
+    for part in (range(800), range(800, 1200)):
+        assert sum(i not in kept for i in part if toxic[i]) >= 0.9 * sum(toxic[i] for i in part)
+        assert sum(i in kept for i in part if not toxic[i]) >= 0.95 * sum(not toxic[i] for i in part)
