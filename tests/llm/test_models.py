@@ -73,3 +73,18 @@ def test_classifier_rejects_toxic_text(spark):
     for part in (range(800), range(800, 1200)):
         assert sum(i not in kept for i in part if toxic[i]) >= 0.9 * sum(toxic[i] for i in part)
         assert sum(i in kept for i in part if not toxic[i]) >= 0.95 * sum(not toxic[i] for i in part)
+
+
+def test_rare_languages_get_limits_from_all_trusted_documents(spark):
+    rng = random.Random(6)
+    greek = lambda: " ".join("".join(rng.choice("αβγδεηικλμνοπρστυω") for _ in range(4)) for _ in range(30))
+    good = [(i, t, "x") for i, t in enumerate(made_up_corpus(rng, 1500))] + [(2000 + i, greek(), "rare") for i in range(40)]
+    # Made-up junk in the rare language's script.
+    junk = [(3000 + i, "".join(rng.choice("ϞϠϡϢϣϤ#") for _ in range(120)), "rare") for i in range(10)]
+    docs = spark.createDataFrame(good + junk, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], 1, 0) for r in good], "doc_id long, quality int, toxic int")
+    rows = {r.doc_id: r for r in classify_quality(docs, labels, max_trusted=40).collect()}
+    assert not any(rows[r[0]].kept for r in junk) and sum(rows[r[0]].kept for r in good[1500:]) >= 36
+    for lang in ("x", "rare"):
+        found = sorted(rows[r[0]].perplexity for r in good if r[2] == lang)
+        assert math.isclose(rows[next(r[0] for r in good if r[2] == lang)].threshold, 1.05 * found[math.ceil(0.995 * len(found)) - 1])
