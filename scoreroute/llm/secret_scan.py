@@ -2,7 +2,8 @@
 
 Tasks scan each text for assignments, access keys, long hexadecimal strings, tokens and private
 keys. The values are then counted over the whole corpus by distinct repositories and owners: a
-value that many owners hold is a widely copied example, one that a single owner holds looks live.
+value that many owners hold, or many repositories of few owners, is a widely copied example. One that
+only a few repositories of one or two owners hold looks live.
 """
 
 from __future__ import annotations
@@ -46,12 +47,12 @@ def credentials(text: str | None) -> list[tuple[str, int, int, str]]:
 
 
 def scan_secrets(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "doc_id", owner_col: str = "source", shared_by: int = 3
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "doc_id", owner_col: str = "source", shared_by: int = 3, copied_to: int = 10
 ) -> DataFrame:
     """``id_col, secrets, n_live, n_shared``: one row for each row of ``docs``.
 
     ``secrets`` holds the spans (code points, end exclusive). ``n_live`` counts the document's distinct values that
-    fewer than ``shared_by`` owners hold, ``n_shared`` the others. A null owner counts as one
+    fewer than ``shared_by`` owners and fewer than ``copied_to`` repositories hold, ``n_shared`` the others. A null owner counts as one
     owner. Texts that are null or empty have no secrets; repeated rows are counted once as holders.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -69,7 +70,7 @@ def scan_secrets(
     values = found.select("row", "repo", "owner", F.explode(F.array_distinct(F.transform("secrets", lambda s: F.sha2(s["value"], 256)))).alias("value"))
     owned = values.groupBy("value", "owner").agg(F.count_distinct("repo").alias("repos"))
     held = owned.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repos").alias("repos"))
-    shared = F.col("owners") >= shared_by
+    shared = (F.col("owners") >= shared_by) | (F.col("repos") >= copied_to)
     verdict = values.join(held, "value").groupBy("row").agg(F.count_if(~shared).alias("n_live"), F.count_if(shared).alias("n_shared"))
     counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_live", "n_shared")]
     return found.join(verdict, "row", "left").select(F.col("id").alias(id_col), "secrets", *counts)

@@ -57,3 +57,11 @@ def test_ownership_separates_examples_from_live_values(spark):
     got = {r.doc_id: (r.n_live, r.n_shared, len(r.secrets)) for r in scan_secrets(docs).collect()}
     assert got == {**{i: (0, 1, 1) for i in range(8)}, 8: (1, 1, 2), 9: (1, 0, 1), 10: (0, 0, 0), 11: (0, 0, 0)}
     assert scan_secrets(docs).count() == len(rows) and scan_secrets(docs.limit(0)).count() == 0
+
+
+def test_many_repositories_of_one_owner_hold_an_example(spark):
+    copied, own = "password=example-value-02", "password=only-mine-000002"
+    rows = [(i, copied, f"repo{i}", "owner1") for i in range(12)] + [(20 + i, own, "repo1", "owner1") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, repo string, source string")
+    got = {r.doc_id: (r.n_live, r.n_shared) for r in scan_secrets(docs, repo_col="repo").collect()}
+    assert got == {**{i: (0, 1) for i in range(12)}, **{20 + i: (1, 0) for i in range(12)}}
