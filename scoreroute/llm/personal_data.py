@@ -63,6 +63,27 @@ def is_card(text: str) -> bool:
     return 13 <= len(digits) <= 19 and passes_luhn(digits)
 
 
+def cards_within(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Cards among the digit groups of a span, as runs of whole groups without overlaps; evenly grouped ones come first."""
+    groups = [g.span() for g in DIGIT_GROUP.finditer(text, start, end)]
+    sizes = [len(digits_of(text[a:b])) for a, b in groups]
+    runs = []
+    for i in range(len(groups)):
+        total = 0
+        for j in range(i, len(groups)):
+            total += sizes[j]
+            if total > 19:
+                break
+            if total >= 13 and is_card(text[groups[i][0] : groups[j][1]]):
+                runs.append((len(set(sizes[i : j + 1])), j - i, i, j))
+    taken, found = set(), []
+    for _, _, i, j in sorted(runs):
+        if taken.isdisjoint(range(i, j + 1)):
+            taken.update(range(i, j + 1))
+            found.append((groups[i][0], groups[j][1]))
+    return found
+
+
 def numbers(text: str) -> Iterator[tuple[str, int, int, bool]]:
     """IP addresses, cards and phone numbers; False marks one parsed out of a longer run of digits."""
     for m in IP.finditer(text):
@@ -80,9 +101,8 @@ def numbers(text: str) -> Iterator[tuple[str, int, int, bool]]:
         if is_card(m.group()):
             yield "card", *m.span(), True
             continue
-        for g in DIGIT_GROUP.finditer(text, *m.span()):
-            if is_card(g.group()):
-                yield "card", *g.span(), False
+        for start, end in cards_within(text, *m.span()):
+            yield "card", start, end, False
 
 
 class Finder:

@@ -30,6 +30,13 @@ def test_added_spans():
     assert finder.spans("An ordinary account of a road, 3 lines long.") == finder.spans(None) == []
 
 
+def test_grouped_cards_next_to_other_numbers():
+    finder = Finder()
+    for text in ("4111 1111 1111 1111 12/26", "12 4111 1111 1111 1111 7", "3 3782 822463 10005 55"):
+        cards = [text[a:b] for kind, a, b, base in finder.spans(text) if kind == "card" and not base]
+        assert cards in (["4111 1111 1111 1111"], ["3782 822463 10005"]), text
+
+
 def test_personal_data_keeps_rows_and_columns(spark):
     rows = [(1, None, "x"), (1, "", "x"), (2, "me@here.org", None), (2, "me@here.org", None), (3, "w " * 400_000 + "1.2.3.4", "y")]
     got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, personal_data string")).collect()
