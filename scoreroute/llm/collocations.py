@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreroute.llm.texts import LOWER, mix, prefix_hash, runs, signed, slices, span_hash, text_buffer
+from scoreroute.operators.joins import bounded_broadcast
 from scoreroute.storage import ensure_checkpoint_dir
 
 #: Bytes that end a piece of text; phrases do not cross them. Words end there and at spaces and tabs.
@@ -35,6 +36,8 @@ WORD[[*b" \t"]] = False
 TABLE_BITS, PART_BITS = 27, 20
 #: Phrases a task gathers before it merges repeats, and the most that one summary should take in.
 BUFFER, PARTITION_MASS = 1 << 21, 1 << 27
+#: Summaries get the upper 40 bits of a hash; phrases that share them are counted together and told apart in the second pass.
+SENT = ~np.uint64((1 << 24) - 1)
 
 
 class Words:
@@ -87,8 +90,19 @@ def bit_table(hashes: DataFrame) -> np.ndarray:
     return table
 
 
+def word_hashes_of(words: DataFrame) -> DataFrame:
+    """``hash`` of each word in ``lang, text``, as in :meth:`Words.phrases`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, found in words_of(batch):
+                yield pa.RecordBatch.from_arrays([signed(found.phrases(1)[1])], ["hash"])
+
+    return words.mapInArrow(run, "hash long")
+
+
 def count_phrases(docs: DataFrame, lengths: range, table: np.ndarray | None = None) -> DataFrame:
-    """``lang, phrase, hash, a``: exact counts of all phrases of these lengths or, with a table, of those set in it."""
+    """``lang, phrase, a``: exact counts of all phrases of these lengths or, with a table, of those set in it."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,13 +113,12 @@ def count_phrases(docs: DataFrame, lengths: range, table: np.ndarray | None = No
                     if shared.value is not None:
                         known = is_set(shared.value, hashes)
                         first, hashes = first[known], hashes[known]
-                    hashes, at, n = np.unique(hashes, return_index=True, return_counts=True)
+                    _, at, n = np.unique(hashes, return_index=True, return_counts=True)
                     first = first[at]
                     texts = pa.array([words.spelled(i, length) for i in first.tolist()], pa.binary()).cast(pa.string())
-                    yield pa.RecordBatch.from_arrays([names.take(pa.array(words.doc[first])), texts, signed(hashes), pa.array(n)], ["lang", "phrase", "hash", "n"])
+                    yield pa.RecordBatch.from_arrays([names.take(pa.array(words.doc[first])), texts, pa.array(n)], ["lang", "phrase", "n"])
 
-    found = docs.mapInArrow(count, "lang string, phrase string, hash long, n long")
-    return found.groupBy("lang", "phrase").agg(F.any_value("hash").alias("hash"), F.sum("n").alias("a"))
+    return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
 
 
 def summary(capacity: int, min_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -148,7 +161,7 @@ def frequent_phrases(docs: DataFrame, lengths: range, part: int, table: np.ndarr
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def merge(found: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, n = np.unique(np.concatenate(found), return_counts=True)
+        hashes, n = np.unique(np.concatenate(found) & SENT, return_counts=True)
         return pa.RecordBatch.from_arrays([signed(hashes), pa.array(n)], ["hash", "n"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +208,8 @@ def mine_collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, t
     common = words.where(F.col("a") >= min_count)
     n_words = sizes.agg(F.sum("n")).first()[0] or 0
 
-    table = bit_table(frequent_phrases(texts, range(2, 3), 1, bit_table(common), min_count, n_words))
+    known = bit_table(word_hashes_of(common.select("lang", F.col("phrase").alias("text"))))
+    table = bit_table(frequent_phrases(texts, range(2, 3), 1, known, min_count, n_words))
     if longest > 2:
         table |= bit_table(frequent_phrases(texts, range(3, longest + 1), 2, table, min_count, n_words))
     found = count_phrases(texts, range(2, longest + 1), table).where(F.col("a") >= min_count).select("lang", "phrase", "a").checkpoint()
@@ -208,7 +222,7 @@ def mine_collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, t
         cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("a").alias(count)), ["lang", side])
     exact = "(1000 * cast(a as decimal(19, 0)) * cast(n as decimal(19, 0))) div (cast(l as decimal(19, 0)) * cast(r as decimal(19, 0)))"
     lowest = F.min(F.struct(F.expr(exact).alias("score"), "k", "l", "r", "n")).alias("cut")
-    scored = cuts.join(sizes, "lang").groupBy("lang", "phrase", "a").agg(lowest)
+    scored = cuts.join(bounded_broadcast(sizes), "lang").groupBy("lang", "phrase", "a").agg(lowest)
 
     inner = split.where("size > 2").withColumn("length", F.explode(F.sequence(F.lit(2), F.col("size") - 1)))
     inner = inner.withColumn("start", F.explode(F.expr("sequence(1, size - length + 1)"))).select("lang", joined("words", "start", "length").alias("phrase"), "a")
