@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreroute.functions.time import MICROS_PER_HOUR, floor_div
 from scoreroute.operators.latest import latest_scores
 
 
@@ -47,3 +48,42 @@ def compare_latest(entries: DataFrame, items: DataFrame) -> DataFrame:
     return log.join(maps, ["epk_id", "intent"], "full").select(
         "epk_id", "intent", status.alias("status"), F.col("log.score").alias("log_score"), F.col("map.score").alias("map_score")
     )
+
+
+def busiest_entities(rows: DataFrame, min_share: float) -> list[int]:
+    """Ids that hold at least ``min_share`` of all rows, so ``1 / min_share`` of them at most."""
+    counts = rows.groupBy("epk_id").agg(F.count(F.lit(1)).alias("n"))
+    most = counts.orderBy(F.desc("n")).limit(int(1 / min_share)).collect()
+    total = rows.count()
+    return [r.epk_id for r in most if r.epk_id is not None and r.n >= min_share * total]
+
+
+def scores_as_of(items: DataFrame, entries: DataFrame, min_hot_share: float = 0.001) -> DataFrame:
+    """Each of ``items`` (``epk_id, intent, scored_at, score``) with the log's score in force at its ``scored_at``.
+
+    In force is the log row of that entity and intent with the latest ``scored_at`` up to then, then the latest ``ingested_at``, then the
+    largest ``entry_id``; ``log_score`` and ``log_scored_at`` are NULL without one. Both inputs are sorted together once, and the
+    last log row is carried forward. The rows of an entity that holds ``min_hot_share`` of the data are sorted in hours, and the last row of
+    the hours before is brought in by a join, so no task sorts all of them.
+    """
+    record = F.struct("scored_at", "ingested_at", "entry_id", "score")
+    log = entries.where("epk_id is not null and intent is not null").select("epk_id", "intent", "scored_at", record.alias("log"))
+    asked = items.select("epk_id", "intent", "scored_at", F.struct("score").alias("item"))
+    both = log.unionByName(asked, allowMissingColumns=True)
+
+    hot = busiest_entities(log.select("epk_id").unionByName(asked.select("epk_id")), min_hot_share)
+    time = F.unix_micros("scored_at")
+    # Rows without an entity find nothing, so they may lie anywhere.
+    hour = F.when(F.col("epk_id").isNull(), time).when(F.col("epk_id").isin(hot), floor_div(time, MICROS_PER_HOUR)).otherwise(0)
+    both = both.withColumn("hour", hour)
+    key = ["epk_id", "intent", "hour"]
+    so_far = Window.partitionBy(*key).orderBy("scored_at", F.col("item").isNotNull(), "log").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("found", F.last("log", ignorenulls=True).over(so_far)).where("item is not null")
+    if hot:
+        last = both.where(F.col("epk_id").isin(hot)).groupBy(*key).agg(F.max("log").alias("last"))
+        before = Window.partitionBy("epk_id", "intent").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+        found = found.join(last.select(*key, F.last("last", ignorenulls=True).over(before).alias("earlier")), key, "left")
+        found = found.withColumn("found", F.coalesce("found", "earlier"))
+    return found.select(
+        "epk_id", "intent", "scored_at", "item.score", F.col("found.score").alias("log_score"), F.col("found.scored_at").alias("log_scored_at")
+    )

@@ -88,8 +88,12 @@ def pivot_first_scores(entries: DataFrame, values: Sequence[str], id_col: str =
 def newest_per_entity(
     batch: DataFrame, id_col: str = "epk_id", map_col: str = "calibrated_score_array"
 ) -> DataFrame:
-    """Per non-NULL id, the batch row with the latest scored_at, then ingested_at: ``id, map, scored_at``."""
-    newest = F.max_by(F.struct(F.col(map_col).alias("m"), F.col("scored_at").alias("t")), F.struct("scored_at", "ingested_at"))
+    """Per non-NULL id, the batch row with the latest scored_at, then ingested_at: ``id, map, scored_at``.
+
+    Rows that still tie are ordered by a hash of their map, so that every run picks the same one.
+    """
+    order = F.struct("scored_at", "ingested_at", F.xxhash64(F.map_entries(map_col)))
+    newest = F.max_by(F.struct(F.col(map_col).alias("m"), F.col("scored_at").alias("t")), order)
     return (
         batch.where(F.col(id_col).isNotNull())
         .groupBy(id_col)

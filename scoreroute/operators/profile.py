@@ -15,6 +15,7 @@ from scoreroute.functions.text import fold_keys
 from scoreroute.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, floor_div, lag_micros, utc_day
 from scoreroute.operators.joins import bounded_broadcast
 from scoreroute.operators.rules import effective_rules, route_by_rules
+from scoreroute.operators.spelling import near_keys
 from scoreroute.storage import ensure_checkpoint_dir
 
 
@@ -108,6 +109,15 @@ def near_miss_intents(scores: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def misspelled_intents(scores: DataFrame, rules: DataFrame) -> DataFrame:
+    """``intent, rule_intent, n_edits, n_items``: unmatched keys one or two edits away from a rule key, with their entries."""
+    ensure_checkpoint_dir(scores.sparkSession)
+    rule_keys = rules.where(F.col("intent").isNotNull()).select(F.col("intent").alias("rule_intent")).distinct()
+    counts = explode_scores(scores).groupBy("intent").agg(F.count(F.lit(1)).alias("n_items"))
+    unmatched = counts.join(rule_keys, F.col("intent") == F.col("rule_intent"), "left_anti").checkpoint()
+    return near_keys(unmatched.select("intent"), rule_keys).join(unmatched, "intent").select("intent", "rule_intent", "n_edits", "n_items")
+
+
 def late_arrival_report(scores: DataFrame, late_after_micros: int = MICROS_PER_DAY) -> DataFrame:
     """Per UTC scoring date: rows, rows that arrived more than a day late, and the largest lag in seconds."""
     lag = lag_micros("ingested_at", "scored_at")

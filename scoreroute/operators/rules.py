@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreroute.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
+from scoreroute.functions.maps import item_struct
+from scoreroute.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast, is_small
 from scoreroute.schemas import UNMATCHED_LABEL
 
 _KEY = "_rule_intent"
@@ -117,13 +118,32 @@ def label_in_buckets(rules: Column, buckets: int, key: Column, default: str | No
     return F.coalesce(hit, F.array(F.lit(default).cast("string"))).getItem(0)
 
 
+def route_rows_by_join(scores: DataFrame, rules: DataFrame, id_col: str, map_col: str) -> DataFrame:
+    """:func:`route_in_place` for a rule table of any size: entries meet their rules in a join and return to their rows."""
+    # Numbered in a step of its own: beside the explode, every entry would get a number.
+    rows = scores.select(F.monotonically_increasing_id().alias("_row"), id_col, map_col)
+    entries = rows.select("_row", id_col, F.col(map_col).isNull().alias("_none"), F.posexplode_outer(map_col).alias("pos", "intent", "score"))
+    routed = route_by_rules(entries, rules)
+    # A missing map gives one row without a position, which the list leaves out.
+    items = F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", item_struct().alias("item")))))
+    whole = routed.groupBy("_row", id_col, "_none").agg(items.getField("item").alias("_items"))
+    return whole.select(id_col, F.when(~F.col("_none"), F.col("_items")).alias("product_intents"))
+
+
 def route_in_place(
-    scores: DataFrame, rules: DataFrame, id_col: str = "epk_id", map_col: str = "calibrated_score_array"
+    scores: DataFrame,
+    rules: DataFrame,
+    id_col: str = "epk_id",
+    map_col: str = "calibrated_score_array",
+    max_rules: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Label every entry inside its own row: ``id, product_intents`` in map order, no shuffle.
 
-    A NULL map gives NULL and an empty map an empty array; rows and ids are not merged.
+    A NULL map gives NULL and an empty map an empty array; rows and ids are not merged. A rule table of more than
+    ``max_rules`` rows, or too large in bytes for every task to hold, is joined instead, with the same result.
     """
+    if not is_small(rules, max_rules):
+        return route_rows_by_join(scores, rules, id_col, map_col)
     buckets = max(1, rules.count())
     items = F.transform(
         F.map_entries(F.col(map_col)),

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreroute.functions import maps as map_fns
-from scoreroute.operators import approx, history, latest, profile, rule_changes
+from scoreroute.operators import approx, history, latest, prefixes, profile, rule_changes, shifts, sketches, together
 from scoreroute.operators import dedupe as dedupe_ops
 from scoreroute.operators.rules import effective_rules as reduce_rules
-from scoreroute.operators.rules import rule_table_problems
+from scoreroute.operators.rules import route_by_rules, rule_table_problems
 from scoreroute.plans.messages import rules_of
 from scoreroute.sources.sinks import read_table_at, write_table
 from scoreroute.sources.tables import read_scores, read_table, scan_scores, table_path
@@ -215,3 +215,41 @@ def rule_change_handover(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule table as ordered branches with key lists, and what each branch catches."""
     return rule_changes.rule_branches(rules_of(spark, tables_dir), _items(spark, tables_dir))
+
+
+def scores_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered score beside the one that the score log had in force at that moment."""
+    items = map_fns.explode_scores(_maps_with(spark, tables_dir, "scored_at"), keep=("scored_at",))
+    return history.scores_as_of(items, _entries(spark, tables_dir))
+
+
+def rule_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest general rules and exceptions that route every known key as the rule table does."""
+    rules = rules_of(spark, tables_dir)
+    known = rules.where("intent is not null").select("intent").union(_items(spark, tables_dir).select("intent")).distinct()
+    return prefixes.shortest_rules(route_by_rules(known, rules))
+
+
+def misspelled_intents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unmatched map keys within two edits of a rule key, with the entries they cost."""
+    return profile.misspelled_intents(read_scores(spark, tables_dir), rules_of(spark, tables_dir))
+
+
+def score_sketches(spark: SparkSession, tables_dir: str, days: int = 7, out_dir: str | None = None) -> DataFrame:
+    """Score quantiles and distinct entities per intent over the ``days`` that end with each date.
+
+    The daily summaries are written as a table first, and only that table is read for the ranges.
+    """
+    daily = sketches.daily_summaries(_unique_entries(spark, tables_dir, ["epk_id", "intent", "score", "scored_at"]))
+    stored = read_table_at(spark, write_table(daily, out_dir or new_folder(spark, "daily-score-summaries")))
+    return sketches.summarise_ranges(stored, sketches.trailing_ranges(stored, days)).drop("first_day")
+
+
+def score_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days on which an intent's scores move to another level."""
+    return shifts.score_shifts(_unique_entries(spark, tables_dir, ["intent", "score", "scored_at"]))
+
+
+def intents_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of intents that at least 2% of all entities hold together."""
+    return together.intents_together(_items(spark, tables_dir))

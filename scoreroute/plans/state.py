@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scoreroute.operators.copies import entities_to_copy, part_count, store_copy
 from scoreroute.operators.latest import merge_snapshot
 from scoreroute.operators.regroup import message_envelope
 from scoreroute.operators.rules import route_in_place as label_in_place
@@ -58,6 +59,28 @@ def changed_entity_messages(spark: SparkSession, tables_dir: str, out_dir: str |
     return emit_messages(spark, messages, out_dir and f"{out_dir}/messages", "changed-entity-messages")
 
 
+# Moment up to which the lagging copy of the snapshot was fed: 2026-03-29 00:00:00 UTC in epoch microseconds.
+COPY_FED_UNTIL_MICROS = 1_774_742_400_000_000
+
+
+def snapshot_check(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, fed_until_micros: int = COPY_FED_UNTIL_MICROS
+) -> DataFrame:
+    """Entities to copy anew into a copy of the snapshot that only got the score rows ingested before ``fed_until_micros``.
+
+    Both copies are stored in parts with checksums, and only parts with different checksums are read again.
+    """
+    snapshot = read_table(spark, tables_dir, "score_snapshot", SNAPSHOT_COLUMNS)
+    batch = read_table(spark, tables_dir, "score_maps", BATCH_COLUMNS)
+    root, parts = out_dir or new_folder(spark, "snapshot-check"), part_count(snapshot.count())
+    early = batch.where(F.col("ingested_at") < F.timestamp_micros(F.lit(fed_until_micros)))
+    current, copy = (
+        store_copy(merge_snapshot(snapshot, rows).select(*SNAPSHOT_COLUMNS), f"{root}/{name}", parts)
+        for name, rows in (("current", batch), ("copy", early))
+    )
+    return entities_to_copy(spark, current, copy)
+
+
 # ---- incremental runs behind a stored high-water mark ----
 
 MARK_SCHEMA = T.StructType(

@@ -12,13 +12,13 @@ Routing against the static rules is a stream-static broadcast join, so it adds n
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreroute.functions.maps import explode_scores
-from scoreroute.functions.time import utc_hour_start
+from scoreroute.functions.time import MICROS_PER_DAY, floor_div, lag_micros, utc_hour_start
 from scoreroute.operators.regroup import collect_items, message_envelope
 from scoreroute.operators.rules import route_by_rules
 from scoreroute.sources.json_lines import classify_lines
@@ -187,6 +187,48 @@ def read_latest_maps(spark: SparkSession, out_root: str) -> DataFrame:
     return current_rows(spark, out_root, LATEST_MAP_SCHEMA, ["epk_id"])
 
 
+# ---- entities that fall silent ----
+
+SILENCE_MICROS = 7 * MICROS_PER_DAY
+ACTIVITY_SCHEMA = T.StructType(
+    [
+        T.StructField("epk_id", T.LongType()),
+        T.StructField("week", T.LongType()),
+        T.StructField("first", T.TimestampType()),
+        T.StructField("last", T.TimestampType()),
+    ]
+)
+
+
+def start_silence_watch(scores: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the first and last scoring of each entity in every period of seven days.
+
+    Two scorings in one period are less than seven days apart, so these rows hold all that silences depend on, and a late row only
+    changes its own period. Rows without an entity or without scores share one group, which only tells how far the stream has come.
+    """
+    counts = F.col("epk_id").isNotNull() & (F.size("calibrated_score_array") > 0)
+    week = floor_div(F.unix_micros("scored_at"), SILENCE_MICROS)
+    activity = (
+        scores.select(F.when(counts, F.col("epk_id")).alias("epk_id"), F.when(counts, week).alias("week"), "scored_at")
+        .groupBy("epk_id", "week")
+        .agg(F.min("scored_at").alias("first"), F.max("scored_at").alias("last"))
+    )
+    return _start(activity, "update", batch_writer(out_root), checkpoint, available_now)
+
+
+def read_silences(spark: SparkSession, out_root: str) -> DataFrame:
+    """``epk_id, silent_since, resumed_at``: stretches of more than seven days without scores, as of the latest scoring seen so far.
+
+    May be read while the stream runs. A silence shows as soon as its week has passed, with a NULL ``resumed_at`` until
+    scores resume; rows that arrive late shorten, split or remove it.
+    """
+    activity = current_rows(spark, out_root, ACTIVITY_SCHEMA, ["epk_id", "week"])
+    now = activity.agg(F.max("last")).first()[0]
+    after = F.lead("first").over(Window.partitionBy("epk_id").orderBy("week"))
+    gaps = activity.where("epk_id is not null").select("epk_id", F.col("last").alias("silent_since"), after.alias("resumed_at"))
+    return gaps.where(lag_micros(F.coalesce("resumed_at", F.lit(now)), "silent_since") > SILENCE_MICROS)
+
+
 # ---- raw JSON line ingestion ----
 
 PARSED_SCHEMA = T.StructType(

@@ -95,3 +95,20 @@ def test_json_ingest_lands_each_line_once(spark):
     assert parsed == {1: (1, {"a": 1.5}), 5: (None, None)}
     bad = {r["line_id"]: r["reason"] for r in jobs.read_ingest_quarantine(spark, out).collect()}
     assert bad == {2: "schema_mismatch", 4: "repeated_map_key"}
+
+
+def test_silences_show_during_the_stream_and_follow_late_rows(spark):
+    landing, out, ck = (tempfile.mkdtemp(prefix=p) for p in ("landing-", "silences-", "ck-"))
+
+    def silences(rows):
+        land(spark, landing, rows)
+        jobs.start_silence_watch(jobs.read_score_stream(spark, landing), out, ck).awaitTermination()
+        return sorted((r.epk_id, r.silent_since, r.resumed_at) for r in jobs.read_silences(spark, out).collect())
+
+    assert silences([(1, ["a"], [1.0], t(1), t(1)), (2, ["a"], [None], t(2), t(2)), (3, [], [], t(1), t(1))]) == []
+    # Exactly seven days are no silence yet; rows without an entity or scores still move the time on.
+    assert silences([(None, ["a"], [1.0], t(8), t(8)), (2, [], [], t(8), t(8))]) == []
+    assert silences([(None, None, None, t(8, 1), t(8, 1))]) == [(1, t(1), None)]
+    assert silences([(1, ["a"], [1.0], t(20), t(20))]) == [(1, t(1), t(20)), (2, t(2), None)]
+    # Late rows split one silence and undo the other; repeats change nothing.
+    assert silences([(1, ["a"], [1.0], t(9), t(21)), (2, ["a"], [1.0], t(9), t(21)), (2, ["a"], [1.0], t(15), t(21)), (1, ["a"], [1.0], t(20), t(21))]) == [(1, t(1), t(9)), (1, t(9), t(20))]
