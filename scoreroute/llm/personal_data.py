@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -26,7 +27,8 @@ SPAN_TYPE = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 
 EMAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: A match can only begin where its digits do; said so, a long run of digits is read once.
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT_GROUP = re.compile(r"[0-9]+(?:-[0-9]+)*")
@@ -66,16 +68,20 @@ def is_card(text: str) -> bool:
 def cards_within(text: str, start: int, end: int) -> list[tuple[int, int]]:
     """Cards among the digit groups of a span, as runs of whole groups without overlaps; evenly grouped ones come first."""
     groups = [g.span() for g in DIGIT_GROUP.finditer(text, start, end)]
-    sizes = [len(digits_of(text[a:b])) for a, b in groups]
+    digits = [digits_of(text[a:b]) for a, b in groups]
+    at = list(accumulate(map(len, digits), initial=0))
+    # Luhn sums up to each digit, with every second one doubled: those at even places, or those at odd ones.
+    every = [int(d) for d in "".join(digits)]
+    sums = [list(accumulate((sum(divmod(2 * d, 10)) if i % 2 == odd else d for i, d in enumerate(every)), initial=0)) for odd in (0, 1)]
     runs = []
     for i in range(len(groups)):
-        total = 0
         for j in range(i, len(groups)):
-            total += sizes[j]
+            total = at[j + 1] - at[i]
             if total > 19:
                 break
-            if total >= 13 and is_card(text[groups[i][0] : groups[j][1]]):
-                runs.append((len(set(sizes[i : j + 1])), j - i, i, j))
+            luhn = sums[at[j + 1] % 2]
+            if total >= 13 and (luhn[at[j + 1]] - luhn[at[i]]) % 10 == 0:
+                runs.append((len({len(d) for d in digits[i : j + 1]}), j - i, i, j))
     taken, found = set(), []
     for _, _, i, j in sorted(runs):
         if taken.isdisjoint(range(i, j + 1)):
@@ -87,16 +93,20 @@ def cards_within(text: str, start: int, end: int) -> list[tuple[int, int]]:
 def numbers(text: str) -> Iterator[tuple[str, int, int, bool]]:
     """IP addresses, cards and phone numbers; False marks one parsed out of a longer run of digits."""
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.group().split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m.group().split("."))):
             yield "ip", *m.span(), True
     for m in PHONE.finditer(text):
         if 9 <= len(digits_of(m.group())) <= 15:
             yield "phone", *m.span(), True
             continue
-        groups = [g.end() for g in DIGIT_GROUP.finditer(text, *m.span())]
-        ends = [e for e in groups if 9 <= len(digits_of(text[m.start() : e])) <= 15]
-        if ends:
-            yield "phone", m.start(), ends[-1], False
+        end, digits = 0, 0
+        for group in DIGIT_GROUP.finditer(text, *m.span()):
+            digits += len(digits_of(group.group()))
+            if digits > 15:
+                break
+            end = group.end() if digits >= 9 else end
+        if end:
+            yield "phone", m.start(), end, False
     for m in CARD.finditer(text):
         if is_card(m.group()):
             yield "card", *m.span(), True

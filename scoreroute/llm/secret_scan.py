@@ -8,6 +8,7 @@ only a few repositories of one or two owners hold looks live.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -24,10 +25,10 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 HAS_LONG_HEX = re.compile(r"[0-9a-f]{16}")
-#: Signed web tokens, and tokens with a provider's prefix.
-TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}|gh[opsu]_[A-Za-z0-9]{36,}|xox[abpr]-[A-Za-z0-9-]{20,}")
+#: Signed web tokens, from the start of a run of their characters, and tokens with a provider's prefix.
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}|gh[opsu]_[A-Za-z0-9]{36,}|xox[abpr]-[A-Za-z0-9-]{20,}")
 PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----")
-SPAN_TYPE = "array<struct<kind:string,start:int,end:int,value:string>>"
+SPAN_TYPE = "array<struct<kind:string,start:int,end:int,sha256:string>>"
 
 
 def credentials(text: str | None) -> list[tuple[str, int, int, str]]:
@@ -51,23 +52,24 @@ def scan_secrets(
 ) -> DataFrame:
     """``id_col, secrets, n_live, n_shared``: one row for each row of ``docs``.
 
-    ``secrets`` holds the spans (code points, end exclusive). ``n_live`` counts the document's distinct values that
+    ``secrets`` holds the spans (code points, end exclusive) with the SHA-256 of their values; the values themselves are not stored anywhere. ``n_live`` counts the document's distinct values that
     fewer than ``shared_by`` owners and fewer than ``copied_to`` repositories hold, ``n_shared`` the others. A null owner counts as one
     owner. Texts that are null or empty have no secrets; repeated rows are counted once as holders.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("sha256", pa.string())]))
         for batch in batches:
             for a, b, _, _ in slices(batch.column("text")):
                 part = batch.slice(a, b - a)
-                spans = [[dict(zip(("kind", "start", "end", "value"), s)) for s in credentials(t)] for t in part.column("text").to_pylist()]
+                found = map(credentials, part.column("text").to_pylist())
+                spans = [[{"kind": k, "start": i, "end": j, "sha256": hashlib.sha256(v.encode()).hexdigest()} for k, i, j, v in s] for s in found]
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("repo"), part.column("owner"), pa.array(spans, kind)], ["id", "repo", "owner", "secrets"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(repo_col).alias("repo"), F.col(owner_col).alias("owner"), F.col(text_col).alias("text"))
     found = texts.mapInArrow(scan, f"{texts.drop('text').schema.toDDL()}, secrets {SPAN_TYPE}").withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    values = found.select("row", "repo", "owner", F.explode(F.array_distinct(F.transform("secrets", lambda s: F.sha2(s["value"], 256)))).alias("value"))
+    values = found.select("row", "repo", "owner", F.explode(F.array_distinct(F.transform("secrets", lambda s: s["sha256"]))).alias("value"))
     owned = values.groupBy("value", "owner").agg(F.count_distinct("repo").alias("repos"))
     held = owned.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repos").alias("repos"))
     shared = (F.col("owners") >= shared_by) | (F.col("repos") >= copied_to)

@@ -2,8 +2,9 @@
 
 import random
 import re
+import time
 
-from scoreroute.llm.personal_data import Finder, digits_of, find_personal_data, passes_luhn
+from scoreroute.llm.personal_data import Finder, cards_within, digits_of, find_personal_data, passes_luhn
 from scoreroute.llm.secret_scan import credentials, scan_secrets
 
 PIECES = ["a.b", "@", "x-y", ".com", ".", " ", "-", "+1", "(555)", "4539578763621486", "10.0.0.7", "300.1.1.1", "é", "12", "word", "+49 30 1234567", "_%", "\n"]
@@ -37,6 +38,14 @@ def test_grouped_cards_next_to_other_numbers():
         assert cards in (["4111 1111 1111 1111"], ["3782 822463 10005"]), text
 
 
+def test_card_runs_pass_luhn():
+    rng = random.Random(8)
+    for _ in range(300):
+        text = "".join(rng.choice("0123456789 ") for _ in range(60))
+        for a, b in cards_within(text, 0, len(text)):
+            assert 13 <= len(digits_of(text[a:b])) <= 19 and passes_luhn(digits_of(text[a:b]))
+
+
 def test_personal_data_keeps_rows_and_columns(spark):
     rows = [(1, None, "x"), (1, "", "x"), (2, "me@here.org", None), (2, "me@here.org", None), (3, "w " * 400_000 + "1.2.3.4", "y")]
     got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, personal_data string")).collect()
@@ -72,3 +81,13 @@ def test_many_repositories_of_one_owner_hold_an_example(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, repo string, source string")
     got = {r.doc_id: (r.n_live, r.n_shared) for r in scan_secrets(docs, repo_col="repo").collect()}
     assert got == {**{i: (0, 1) for i in range(12)}, **{20 + i: (1, 0) for i in range(12)}}
+
+
+def test_long_runs_take_linear_time():
+    finder, start = Finder(), time.monotonic()
+    assert [k for k, *_ in finder.spans("1.2.3." + "0" * 1_000_000)] == ["ip"] == [k for k, *_ in finder.spans("1.2.3.0" + "0" * 5000 + "255")]
+    for text in ("7" * 1_000_000, "+1" + " 1" * 200_000, "1." * 200_000, "12 " * 200_000, "a@" * 200_000):
+        finder.spans(text)
+    for text in ("eyJabcdefgh" * 100_000, "token " * 100_000, "a1" * 400_000, "-----BEGIN " * 50_000):
+        credentials(text)
+    assert time.monotonic() - start < 30
