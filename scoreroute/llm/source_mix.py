@@ -30,6 +30,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
+def words_as_written(text: Column) -> Column:
+    """The words of a text, each with the white space after it."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+
+
 def permuted(x: Column, n: Column, *seed: Column, rounds: int = 24) -> Column:
     """The place of ``x`` in a pseudorandom permutation of ``0 ... n-1`` that ``seed`` selects."""
 
@@ -103,7 +108,7 @@ def mix_sources(
     """The mix and the documents it draws from.
 
     The first table has one row for each piece of a document in a slot: ``shard, slot, part,
-    source, id, first_word, n_words``, and with ``with_text`` the piece's words joined by spaces.
+    source, id, first_word, n_words``, and with ``with_text`` the piece as it stands in its document, up to the next word.
     The second has ``id, source, size, source_size, target`` for every row of ``docs``. Texts that are
     null or hold only white space have no words and are never drawn; documents without a source form a
     source of their own. The draw depends on the documents and ``seed`` alone, so reruns agree.
@@ -133,18 +138,20 @@ def mix_sources(
     def piece(block: Column, words: Column) -> Column:
         first = F.greatest(block * block_words - F.col("begin"), F.lit(0))
         n = F.least(F.col("size"), (block + 1) * block_words - F.col("begin")) - first
-        text = [F.array_join(F.slice(words, (first + 1).cast("int"), n.cast("int")), " ").alias("text")] if with_text else []
+        text = [F.array_join(F.slice(words, (first + 1).cast("int"), n.cast("int")), "").alias("text")] if with_text else []
         return F.struct(block.alias("block"), first.alias("first_word"), n.alias("n"), *text)
 
     # Texts move as strings, which take half the room of word arrays; the outer transform splits each text once.
-    split = F.array(words_of(F.col("text")) if with_text else F.lit(None))
+    split = F.array(words_as_written(F.col("text")) if with_text else F.lit(None))
     cut = F.transform(split, lambda words: F.transform(numbers, lambda block: piece(block, words)))[0]
     pieces = stream.select(*columns).select("number", "source", "id", "begin", F.explode(cut).alias("piece")).select("number", "source", "id", "begin", "piece.*")
     offset = F.col("begin") + F.col("first_word") - F.col("block") * block_words
     # The slots grow with the corpus, which Spark can't tell from the few sources they come from: never broadcast them.
     dealt = slots(sources, block_words, blocks_per_shard, seed).hint("merge")
     drawn = pieces.join(dealt, ["number", "block"]).withColumns({"part": offset, "n_words": F.least(F.col("n"), F.col("take") - offset)})
-    text = [F.call_function("substring_index", "text", F.lit(" "), F.col("n_words").cast("int")).alias("text")] if with_text else []
+    # Only a source's last slot ends within a piece.
+    cut_short = F.array_join(F.slice(words_as_written(F.col("text")), F.lit(1), F.col("n_words").cast("int")), "") if with_text else None
+    text = [F.when(F.col("n_words") == F.col("n"), F.col("text")).otherwise(cut_short).alias("text")] if with_text else []
     mix = drawn.where("n_words > 0").select("shard", "slot", "part", "source", F.col("id").alias(id_col), "first_word", "n_words", *text)
     return mix, listed.select(F.col("id").alias(id_col), "source", "size", "source_size", "target")
 

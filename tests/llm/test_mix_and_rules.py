@@ -35,11 +35,11 @@ def plain_targets(sizes):
 
 def test_mix_meets_targets(spark):
     rng = random.Random(2)
-    rows = [(i, " ".join(f"w{i}.{k}" for k in range(rng.choice([0, 1, 5, 40, 300]))), rng.choice(["a", "b", "Ü", "d", None])) for i in range(120)]
+    rows = [(i, "".join(f"w{i}.{k}{rng.choice([' ', ' ', chr(10), '  - '])}" for k in range(rng.choice([0, 1, 5, 40, 300]))), rng.choice(["a", "b", "Ü", "d", None])) for i in range(120)]
     rows += [(500, None, "a"), (501, " \n ", "empty"), (502, "big " * 5000, "d"), (503, "x", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mix, listed = mix_sources(docs, block_words=16, blocks_per_shard=50, docs_per_bucket=20)
-    words = {i: (t or "").split() for i, t, _ in rows}
+    texts, words = {i: t or "" for i, t, _ in rows}, {i: (t or "").split() for i, t, _ in rows}
     sizes = defaultdict(int)
     for i, _, s in rows:
         sizes[s] += len(words[i])
@@ -48,7 +48,7 @@ def test_mix_meets_targets(spark):
     parts = mix.collect()
     taken, by_source, filled = Counter(), Counter(), Counter()
     for r in parts:
-        assert r.text.split() == words[r.doc_id][r.first_word : r.first_word + r.n_words]
+        assert r.text.split() == words[r.doc_id][r.first_word : r.first_word + r.n_words] and r.text in texts[r.doc_id]
         taken[r.doc_id] += r.n_words
         by_source[r.source] += r.n_words
         filled[r.shard, r.slot] += r.n_words
