@@ -9,8 +9,7 @@ Counting every phrase of a corpus would shuffle several times its size, so frequ
    after pairs, and only where all their pairs survived.
 3. A second pass counts the surviving phrases exactly, as text. A false survivor only costs work.
 
-What survives is sent to the tasks as a bit table of fixed size, whatever the size of the corpus. In a corpus that
-fills the table, more phrases are counted in the second pass, with the same result.
+What survives is sent to the tasks as a bit table of fixed size, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoreroute.llm.bit_table import bit_table, is_set
 from scoreroute.llm.texts import LOWER, mix, prefix_hash, runs, signed, slices, span_hash, text_buffer
 from scoreroute.operators.joins import bounded_broadcast
 from scoreroute.storage import ensure_checkpoint_dir
@@ -32,8 +32,6 @@ STOP[[*b".,;:!?\n\v\f\r"]] = True
 WORD = ~STOP
 WORD[[*b" \t"]] = False
 
-#: Places in the bit table of surviving phrases (16 MB), and in each part of it that one task packs.
-TABLE_BITS, PART_BITS = 27, 20
 #: Phrases a task gathers before it merges repeats, and the most that one summary should take in.
 BUFFER, PARTITION_MASS = 1 << 21, 1 << 27
 #: Summaries get the upper 40 bits of a hash; phrases that share them are counted together and told apart in the second pass.
@@ -69,27 +67,6 @@ def words_of(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, Words]]:
         yield names, Words(data, bounds, span_hash(prefix_hash(letters[: cuts[-1]]), cuts[:-1], cuts[1:]))
 
 
-def is_set(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-    return (table[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
-
-
-def bit_table(hashes: DataFrame) -> np.ndarray:
-    """Table of ``TABLE_BITS`` with a bit for each ``hash``. Tasks pack its parts; the driver only joins them."""
-
-    def pack(rows: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << PART_BITS, bool)
-        bits[rows["place"].to_numpy() & ((1 << PART_BITS) - 1)] = True
-        return pa.table({"part": rows["part"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-    places = hashes.select(F.shiftrightunsigned("hash", 64 - TABLE_BITS).alias("place")).distinct()
-    parts = places.withColumn("part", F.shiftright("place", PART_BITS)).groupBy("part").applyInArrow(pack, "part long, bits binary")
-    table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
-    for part, bits in parts.collect():
-        table[part << (PART_BITS - 3) : (part + 1) << (PART_BITS - 3)] = np.frombuffer(bits, np.uint8)
-    return table
-
-
 def word_hashes_of(words: DataFrame) -> DataFrame:
     """``hash`` of each word in ``lang, text``, as in :meth:`Words.phrases`."""
 

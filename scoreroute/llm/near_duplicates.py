@@ -9,11 +9,13 @@ Documents with equal sets become one class first. Classes meet in the buckets of
 and no bucket is ever spelled out in pairs:
 
 1. every class is compared with its bucket's hub, the member that shares the most buckets overall;
-2. in buckets that this leaves in several components, the members outside the hub's component
-   are compared with the whole bucket, in blocks of bounded size.
+2. in buckets that this leaves in several components, one byte of every slot is compared between the members outside the
+   hub's component and the whole bucket, one block with one block at a time. Each such member is compared with the one that is
+   nearest by these bytes, which joins most of them;
+3. in buckets that are still open, the sets of all members that the bytes put near another component are compared.
 
-Both steps compare full sets, so each link is exact, and no candidate pair whose link could join two
-components is left out.
+All steps compare full sets, so each link is exact. A pair that is similar enough fails to meet in a bucket, or to
+look near by its bytes, only with the small probabilities given below.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreroute.llm.bit_table import probably_in
 from scoreroute.llm.texts import mix, owners, packed, prefix_hash, signed, slices, span_hash, unpacked, word_hashes
 from scoreroute.storage import ensure_checkpoint_dir
 
@@ -32,7 +35,10 @@ from scoreroute.storage import ensure_checkpoint_dir
 BANDS, BAND_SLOTS = 36, 6
 #: A prime, so that every step length runs through all slots.
 SLOTS = 223
-BLOCK = 256
+#: Standard deviations by which the bytes' estimate may fall short: at 4.5 it misses a linked pair once in 290,000 times.
+SLACK = 4.5
+#: Shingles of a bucket's members in one block, about 1,000 documents; a task compares two blocks.
+BLOCK = 1 << 19
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,13 +77,14 @@ def signatures(shingles: np.ndarray, cuts: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
-    """``id, n, mark, bands`` for ``id, text``: set size, a 128-bit fingerprint of the set, and band keys."""
+    """``id, n, mark, bands, slots`` for ``id, text``: set size, a 128-bit fingerprint of the set, band keys, and a byte of each slot."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, bounds in slices(batch.column("text")):
                 shingles, cuts = shingle_sets(data, bounds, words)
-                rows = signatures(shingles, cuts)[:, : BANDS * BAND_SLOTS].reshape(-1, BAND_SLOTS)
+                slots = signatures(shingles, cuts)
+                rows = slots[:, : BANDS * BAND_SLOTS].reshape(-1, BAND_SLOTS)
                 key = np.zeros(len(rows), np.uint64)
                 for slot in rows.T:
                     key = mix(key ^ slot)
@@ -85,23 +92,23 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                 sums = [np.concatenate([[0], np.cumsum(mix(shingles, seed=s), dtype=np.uint64)])[cuts] for s in (500, 501)]
                 mark = np.stack([np.diff(s.astype(np.uint64)) for s in sums], axis=1).ravel()
                 lists = [pa.ListArray.from_arrays(np.arange(0, (b - a + 1) * k, k, dtype=np.int32), signed(v)) for k, v in ((2, mark), (BANDS, key))]
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), pa.array(np.diff(cuts)), *lists], ["id", "n", "mark", "bands"])
+                low = pa.array([row.tobytes() for row in slots.astype(np.uint8)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), pa.array(np.diff(cuts)), *lists, low], ["id", "n", "mark", "bands", "slots"])
 
-    return docs.mapInArrow(sketch, f"{docs.select('id').schema.toDDL()}, n long, mark array<long>, bands array<long>")
+    return docs.mapInArrow(sketch, f"{docs.select('id').schema.toDDL()}, n long, mark array<long>, bands array<long>, slots binary")
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``node, n, shingles, is_member, is_hub`` for ``id, text, is_member, is_hub``: the sets themselves."""
+    """``node, n, shingles`` for ``id, text``: the sets themselves."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, bounds in slices(batch.column("text")):
                 shingles, cuts = shingle_sets(data, bounds, words)
                 lists = pa.ListArray.from_arrays(cuts.astype(np.int32), signed(shingles))
-                node, *roles = (batch.column(c).slice(a, b - a) for c in ("id", "is_member", "is_hub"))
-                yield pa.RecordBatch.from_arrays([node, pa.array(np.diff(cuts)), lists, *roles], ["node", "n", "shingles", "is_member", "is_hub"])
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), pa.array(np.diff(cuts)), lists], ["node", "n", "shingles"])
 
-    return docs.mapInArrow(collect, "node long, n long, shingles array<long>, is_member boolean, is_hub boolean")
+    return docs.mapInArrow(collect, "node long, n long, shingles array<long>")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -131,8 +138,46 @@ def similar(common, n, m, percent: int):
     return 100 * common >= percent * (n + m - common)
 
 
+def near_by_slots(rows: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each ``query`` row of two blocks with the other rows, of other components, that its slots' bytes put near it, and their equal slots."""
+    share = percent / 100
+    least = SLOTS * share - SLACK * (SLOTS * share * (1 - share)) ** 0.5
+    root, n, query = (rows[c].to_numpy() for c in ("root", "n", "query"))
+    slots = np.frombuffer(b"".join(rows["slots"].to_pylist()), np.uint8).reshape(-1, SLOTS)
+    others = np.flatnonzero(~query)
+    for q in np.flatnonzero(query):
+        near_size = 100 * np.minimum(n[q], n[others]) >= percent * np.maximum(n[q], n[others])
+        open_ones = others[near_size & (root[others] != root[q])]
+        equal = (slots[open_ones] == slots[q]).sum(axis=1)
+        if (near := equal >= least).any():
+            yield q, open_ones[near], equal[near]
+
+
+def nearest_members(percent: int):
+    """For two blocks of a bucket: each ``query`` row's most likely link to another component."""
+
+    def nearest(rows: pa.Table) -> pa.Table:
+        found = np.array([(q, near[equal.argmax()]) for q, near, equal in near_by_slots(rows, percent)], np.int64).reshape(-1, 2)
+        node = rows["node"].to_numpy()
+        return pa.table({"a": node[found[:, 0]], "b": node[found[:, 1]]})
+
+    return nearest
+
+
+def likely_members(percent: int):
+    """The rows of two blocks of a bucket that may be linked across components."""
+
+    def likely(rows: pa.Table) -> pa.Table:
+        keep = np.zeros(len(rows), bool)
+        for q, near, _ in near_by_slots(rows, percent):
+            keep[q] = keep[near] = True
+        return rows.drop_columns(["slots", "n"]).filter(pa.array(keep))
+
+    return likely
+
+
 def compare_blocks(percent: int):
-    """For one block of a bucket: links of its ``query`` rows to its other rows, one for each component met."""
+    """For two blocks of a bucket: links of the ``query`` rows to the other rows, one for each component met."""
 
     def compare(rows: pa.Table) -> pa.Table:
         node, root, n = (rows[c].to_numpy() for c in ("node", "root", "n"))
@@ -157,10 +202,38 @@ def compare_blocks(percent: int):
     return compare
 
 
+def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar enough."""
+    one, other = (sets.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("shingles").alias(f"shingles_{c}")) for c in ("a", "b"))
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return pairs.join(one, "a").join(other, "b").where(similar(common, F.col("n_a"), F.col("n_b"), percent)).select("a", "b").checkpoint()
+
+
+def asked_blocks(placed: DataFrame, hubs: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets that ``links`` leave in several components, dealt to pairs of blocks.
+
+    Each member is asked by every block of its bucket, and each member outside the hub's component asks every block (``query``).
+    """
+    roots = components(links)
+    rooted = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    main = hubs.join(roots, F.col("hub") == F.col("node"), "left").select("bucket", F.coalesce("root", "hub").alias("main"))
+    members = F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same")
+    open_buckets = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("members").alias("size"), members).where("low <> high and size > 2")
+    # Buckets with the same members ask the same questions.
+    open_buckets = open_buckets.groupBy("same", "size").agg(F.min("bucket").alias("bucket")).select("bucket")
+    left = rooted.join(open_buckets, "bucket", "left_semi").join(main, "bucket")
+    left = left.select("bucket", "node", "root", F.ceil(F.col("shingles") / BLOCK).cast("int").alias("blocks"), (F.col("root") != F.col("main")).alias("stray"))
+    left = left.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    asked = F.struct(F.col("other").alias("asking"), F.col("own").alias("asked"), F.lit(False).alias("query"))
+    asking = F.struct(F.col("own").alias("asking"), F.col("other").alias("asked"), F.lit(True).alias("query"))
+    dealt = left.withColumn("role", F.explode(F.when(F.col("stray"), F.array(asked, asking)).otherwise(F.array(asked))))
+    return dealt.select("bucket", "role.*", "node", "root").join(classes.select("node", "n", "slots"), "node")
+
+
 def link_classes(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``node, root`` of the classes ``node, n, bands`` that are linked to others."""
+    """``node, root`` of the classes ``node, n, bands, slots`` that are linked to others."""
     placed = classes.select("node", "n", F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles")).where("members > 1")
     placed = placed.join(shared, "bucket").checkpoint()
     weight = placed.groupBy("node").agg(F.sum("members").alias("weight"))
     hubs = placed.join(weight, "node").groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("node")).alias("node"), "n")).alias("hub"))
@@ -168,29 +241,18 @@ def link_classes(classes: DataFrame, docs: DataFrame, words: int, percent: int)
     near_size = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
     pairs = placed.join(hubs, "bucket").where((F.col("node") != F.col("hub")) & near_size).select("node", "hub").distinct().checkpoint()
 
-    # Sets are the bulk of the data: each side of the comparison moves only those that it needs.
-    members = pairs.select(F.col("node").alias("id"), F.lit(True).alias("is_member"), F.lit(False).alias("is_hub"))
-    roles = members.unionByName(pairs.select(F.col("hub").alias("id"), F.lit(False).alias("is_member"), F.lit(True).alias("is_hub")))
-    roles = roles.unionByName(placed.select(F.col("node").alias("id"), F.lit(False).alias("is_member"), F.lit(False).alias("is_hub")))
-    wanted = roles.groupBy("id").agg(F.bool_or("is_member").alias("is_member"), F.bool_or("is_hub").alias("is_hub"))
-    sets = full_sets(docs.join(wanted, "id"), words).dropDuplicates(["node", "n"]).checkpoint()
-    hub_sets = sets.where("is_hub").select(F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("shingles").alias("hub_shingles"))
-    common = F.size(F.array_intersect("shingles", "hub_shingles"))
-    links = pairs.join(sets.where("is_member").select("node", "n", "shingles"), "node").join(hub_sets, "hub").where(similar(common, F.col("n"), F.col("hub_n"), percent)).select(F.col("node").alias("a"), F.col("hub").alias("b")).checkpoint()
+    # Sets are the bulk of the data: only the documents of some bucket send theirs.
+    wanted = placed.select(F.col("node").alias("id")).distinct().checkpoint()
+    sets = full_sets(probably_in(docs, wanted, "id").join(wanted, "id"), words).dropDuplicates(["node", "n"]).checkpoint()
+    links = linked(pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")), sets, percent)
 
-    roots = components(links)
-    rooted = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    main = hubs.join(roots, F.col("hub") == F.col("node"), "left").select("bucket", F.coalesce("root", "hub").alias("main"))
-    members = F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same")
-    open_buckets = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("members").alias("size"), members).where("low <> high and size > 2")
-    open_buckets = open_buckets.groupBy("same", "size").agg(F.min("bucket").alias("bucket")).select("bucket")
-    left = rooted.join(open_buckets, "bucket", "left_semi").join(main, "bucket").select("bucket", "node", "root", "members", (F.col("root") != F.col("main")).alias("stray"))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    # A stray goes to every block of its bucket as a query; every member lies in one block as a target.
-    dealt = left.withColumn("block", F.explode(F.when(F.col("stray"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))))
-    tasks = dealt.join(sets, "node").select("bucket", "block", F.col("stray").alias("query"), "node", "root", "n", "shingles")
-    more = tasks.groupBy("bucket", "block").applyInArrow(compare_blocks(percent), "a long, b long")
+    parts = ["bucket", "asking", "asked"]
+    nearest = asked_blocks(placed, hubs, links, classes).groupBy(*parts).applyInArrow(nearest_members(percent), "a long, b long").distinct()
+    links = links.unionByName(linked(nearest, sets, percent))
+
+    likely = asked_blocks(placed, hubs, links, classes).groupBy(*parts).applyInArrow(likely_members(percent), "bucket long, asking int, asked int, query boolean, node long, root long")
+    tasks = likely.join(sets, "node").select(*parts, "query", "node", "root", "n", "shingles")
+    more = tasks.groupBy(*parts).applyInArrow(compare_blocks(percent), "a long, b long")
     return components(links.unionByName(more))
 
 
@@ -205,10 +267,10 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketched = sketches(texts, words).checkpoint()
-    classes = sketched.where("n > 0").groupBy("n", "mark").agg(F.min("id").alias("node"), F.any_value("bands").alias("bands")).checkpoint()
+    classes = sketched.where("n > 0").groupBy("n", "mark").agg(F.min("id").alias("node"), F.any_value("bands").alias("bands"), F.any_value("slots").alias("slots")).checkpoint()
     roots = link_classes(classes, texts, words, percent)
-    lowest = classes.drop("bands").join(roots, "node", "left").select("n", "mark", F.coalesce("root", "node").alias("component"))
-    grouped = sketched.drop("bands").join(lowest, ["n", "mark"], "left").withColumn("component", F.coalesce("component", "id"))
+    lowest = classes.drop("bands", "slots").join(roots, "node", "left").select("n", "mark", F.coalesce("root", "node").alias("component"))
+    grouped = sketched.drop("bands", "slots").join(lowest, ["n", "mark"], "left").withColumn("component", F.coalesce("component", "id"))
     return grouped.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
 
 

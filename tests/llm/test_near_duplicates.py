@@ -3,9 +3,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from scoreroute.llm.near_duplicates import components, group_near_duplicates, keep_one_of_each_group
+from scoreroute.llm.near_duplicates import components, group_near_duplicates, keep_one_of_each_group, likely_members, shingle_sets, signatures
+from scoreroute.llm.texts import text_buffer
 
 
 def lower(text):
@@ -67,3 +70,16 @@ def test_one_document_of_each_group_stays(spark):
     kept = keep_one_of_each_group(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 8, 9]
     assert keep_one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_few_documents_of_a_template_send_their_sets():
+    """Letters from one template that are alike, but not enough to be linked, are told apart by their slots."""
+    rng = random.Random(9)
+    base = [f"w{rng.randrange(3000)}" for _ in range(1500)]
+    data, bounds = text_buffer(pa.array([edited(rng, base, 160) for _ in range(512)]))
+    slots = signatures(*shingle_sets(data, bounds, 2)).astype(np.uint8)
+    rows = {"root": np.arange(512), "n": np.full(512, 1500), "query": np.arange(512) < 256, "slots": [s.tobytes() for s in slots]}
+    assert len(likely_members(80)(pa.table(rows))) < 10
+    rows["slots"][300] = rows["slots"][7]
+    kept = likely_members(80)(pa.table(rows))["root"].to_pylist()
+    assert 300 in kept and 7 in kept
