@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from scoreroute.llm.bit_table import probably_in
 from scoreroute.llm.texts import mix, owners, packed, prefix_hash, signed, slices, span_hash, unpacked, word_hashes
+from scoreroute.operators.joins import bounded_broadcast
 from scoreroute.storage import ensure_checkpoint_dir
 
 #: 36 bands of 6 slots: a pair of similarity 0.8 misses all of them once in 55,000 times.
@@ -209,14 +210,24 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(similar(common, F.col("n_a"), F.col("n_b"), percent)).select("a", "b").checkpoint()
 
 
-def asked_blocks(placed: DataFrame, hubs: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets that ``links`` leave in several components, dealt to pairs of blocks.
+def joined_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """``root, onto``: components that ``links`` join to another one, one step far. What this leaves apart is only compared once more."""
+    ends = links
+    for end in ("a", "b"):
+        ends = ends.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
+    ends = ends.select(F.coalesce("root_a", "a").alias("root"), F.coalesce("root_b", "b").alias("onto"))
+    return ends.groupBy("root").agg(F.min("onto").alias("onto")).checkpoint()
+
+
+def asked_blocks(placed: DataFrame, hubs: DataFrame, roots: DataFrame, classes: DataFrame, joined: DataFrame | None = None) -> DataFrame:
+    """The members of buckets that hold several components, dealt to pairs of blocks.
 
     Each member is asked by every block of its bucket, and each member outside the hub's component asks every block (``query``).
     """
-    roots = components(links)
     rooted = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    main = hubs.join(roots, F.col("hub") == F.col("node"), "left").select("bucket", F.coalesce("root", "hub").alias("main"))
+    if joined is not None:
+        rooted = rooted.join(bounded_broadcast(joined), "root", "left").withColumn("root", F.coalesce("onto", "root"))
+    main = rooted.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"]).select("bucket", F.col("root").alias("main"))
     members = F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same")
     open_buckets = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("members").alias("size"), members).where("low <> high and size > 2")
     # Buckets with the same members ask the same questions.
@@ -246,11 +257,13 @@ def link_classes(classes: DataFrame, docs: DataFrame, words: int, percent: int)
     sets = full_sets(probably_in(docs, wanted, "id").join(wanted, "id"), words).dropDuplicates(["node", "n"]).checkpoint()
     links = linked(pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")), sets, percent)
 
+    roots = components(links)
     parts = ["bucket", "asking", "asked"]
-    nearest = asked_blocks(placed, hubs, links, classes).groupBy(*parts).applyInArrow(nearest_members(percent), "a long, b long").distinct()
-    links = links.unionByName(linked(nearest, sets, percent))
+    nearest = asked_blocks(placed, hubs, roots, classes).groupBy(*parts).applyInArrow(nearest_members(percent), "a long, b long").distinct()
+    found = linked(nearest, sets, percent)
+    links = links.unionByName(found)
 
-    likely = asked_blocks(placed, hubs, links, classes).groupBy(*parts).applyInArrow(likely_members(percent), "bucket long, asking int, asked int, query boolean, node long, root long")
+    likely = asked_blocks(placed, hubs, roots, classes, joined_roots(found, roots)).groupBy(*parts).applyInArrow(likely_members(percent), "bucket long, asking int, asked int, query boolean, node long, root long")
     tasks = likely.join(sets, "node").select(*parts, "query", "node", "root", "n", "shingles")
     more = tasks.groupBy(*parts).applyInArrow(compare_blocks(percent), "a long, b long")
     return components(links.unionByName(more))
