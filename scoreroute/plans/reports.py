@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreroute.functions import maps as map_fns
-from scoreroute.operators import approx, history, latest, prefixes, profile, rule_changes, shifts, sketches, together
+from scoreroute.operators import approx, history, latest, leaders, prefixes, profile, rule_changes, shifts, sketches, together
 from scoreroute.operators import dedupe as dedupe_ops
 from scoreroute.operators.rules import effective_rules as reduce_rules
 from scoreroute.operators.rules import route_by_rules, rule_table_problems
@@ -223,6 +223,11 @@ def scores_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.scores_as_of(items, _entries(spark, tables_dir))
 
 
+def leading_intent_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of each entity's leading intent over the score log."""
+    return leaders.leading_intent_changes(_entries(spark, tables_dir))
+
+
 def rule_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fewest general rules and exceptions that route every known key as the rule table does."""
     rules = rules_of(spark, tables_dir)

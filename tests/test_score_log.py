@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scoreroute.functions.maps import explode_scores
 from scoreroute.operators.history import scores_as_of
+from scoreroute.operators.leaders import leading_intent_changes
 from scoreroute.operators.shifts import score_shifts
 from scoreroute.operators.together import intents_together
 from scoreroute.plans import reports
@@ -29,6 +30,13 @@ def test_busy_entities_find_the_same_scores(spark, sf001):
     assert a == b, diff(a, b)
 
 
+def test_busy_entities_have_the_same_leaders(spark, sf001):
+    entries = read_table(spark, sf001, "score_entries")
+    whole, in_hours = leading_intent_changes(entries, min_hot_share=1.0), leading_intent_changes(entries, min_hot_share=0.0005)
+    a, b = spark_rows(whole, whole.columns), spark_rows(in_hours, whole.columns)
+    assert a == b, diff(a, b)
+
+
 def test_sketches_stay_within_their_bounds(spark, sf001):
     rows = duckdb.sql(f"""
         SELECT intent, (scored_at AT TIME ZONE 'UTC')::DATE AS day, epk_id, score
