@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from scoreroute.llm.language_model import score_texts
+from scoreroute.llm.language_model import MIN_COUNT, RARE, class_sizes, classed_words, score_texts, trained
 from scoreroute.llm.perplexity import ALPHABET, SIZE, classify_quality, frequent_characters, gram_counts, keep_good_documents, smoothed
 
 
@@ -37,6 +37,28 @@ def test_language_model(spark):
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0 and score_texts(docs, F.lit(True)).count() == len(texts)
 
 
+def test_word_model_is_normalised(spark):
+    texts = spark.createDataFrame([(t,) for t in [*made_up_corpus(random.Random(7), 900), None, "", "é"]], "text string")
+    words = classed_words(texts)
+    sizes, rows = class_sizes(words), words.collect()
+    share = Counter()
+    for r in rows:
+        share[r["class"]] += (r.total + (r["class"] == RARE)) / sizes[r["class"]]
+    share[RARE] += 1 / sizes[RARE]  # the share of all unknown words
+    assert all(math.isclose(x, 1) for x in share.values())
+    assert all((r["class"] == RARE) == (r.total < MIN_COUNT) for r in rows if r["class"] >= 510) and len(share) > 500
+    counts = np.random.default_rng(1).integers(0, 9, (5, 4)).astype(float)
+    for p in (trained(counts), trained(0 * counts)):
+        assert p.shape == (5, 4) and np.allclose(p.sum(axis=1), 1) and (p > 0).all()
+    assert np.allclose(trained(counts * 100), counts / counts.sum(axis=1, keepdims=True), atol=0.1)
+
+
+def test_language_model_takes_short_and_repeated_texts(spark):
+    docs = spark.createDataFrame([(1, None), (1, None), (2, "a"), (2, "a"), (3, "")], "doc_id long, text string").repartition(5)
+    rows = sorted(score_texts(docs, F.lit(None).cast("boolean"), docs_per_chunk=1).collect())
+    assert [r.n_tokens for r in rows] == [1, 1, 2, 2, 1] and rows[0] == rows[1] and rows[2] == rows[3] and rows[0].score == rows[4].score
+
+
 def test_character_model_is_normalised(spark):
     texts = spark.createDataFrame([(t,) for t in [*made_up_corpus(random.Random(2), 60), None, "", "é" * 9]], "text string")
     alphabet = frequent_characters(texts)
