@@ -127,8 +127,9 @@ def free_of(docs: DataFrame, *names: str) -> DataFrame:
 def packed(docs: DataFrame, *carried: str) -> DataFrame:
     """``docs`` as the ``carried`` columns plus one struct of all others, so that no name can clash."""
     others = [F.col(f"`{c}`") for c in docs.columns if c not in carried]
+    unused = "_" * (1 + max(map(len, docs.columns)))
     # Not a constant: those move over a shuffle in one branch of a plan only, which then isn't shared.
-    return docs.select(*carried, F.struct(F.isnull(carried[0]).alias("_"), *others).alias("_others"))
+    return docs.select(*carried, F.struct(F.isnull(carried[0]).alias(unused), *others).alias("_others"))
 
 
 def unpacked(docs: DataFrame, columns: list[str], carried: tuple[str, ...], *added: str) -> DataFrame:

@@ -4,11 +4,15 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scoreroute.llm.decontaminate import drop_contaminated, mark_contamination
+from scoreroute.llm import decontaminate
+from scoreroute.llm.decontaminate import BenchmarkWindows, drop_contaminated, mark_contamination
 from scoreroute.llm.line_dedup import drop_repeated_lines
+from scoreroute.llm.texts import span_hash, text_buffer
 
 
 def lower(text):
@@ -68,3 +72,27 @@ def test_contamination_equals_plain_version(spark, block_bytes):
     assert {r.doc_id: r.n_words for r in clean.collect()} == {i: "kept" for i, w in want.items() if not w[1]}
     assert mark_contamination(frame, benchmark.limit(0)).where(F.size("hit_words") > 0).count() == 0
     assert mark_contamination(frame.limit(0), benchmark).count() == 0
+
+
+def test_colliding_hashes_are_no_contamination(monkeypatch):
+    rng = random.Random(9)
+    say = lambda n: " ".join(rng.choice(["ab", "ba", "é", "Abba"]) for _ in range(n))
+    items, texts = [say(rng.randint(1, 7)) for _ in range(12)], [say(rng.randint(0, 40)) for _ in range(50)]
+    data, bounds = text_buffer(pa.array(texts))
+    want = BenchmarkWindows(list(range(12)), items, 4).scan(data, bounds)
+    monkeypatch.setattr(decontaminate, "span_hash", lambda *span: span_hash(*span) % np.uint64(3))
+    got = BenchmarkWindows(list(range(12)), items, 4).scan(data, bounds)
+    assert want[1].any() and not want[1].all() and all((a == b).all() for a, b in zip(got, want))
+
+
+def test_columns_with_names_of_the_operators_own(spark):
+    names = ["_", "__", "_words", "_hit", "_items", "_others", "a.b"]
+    rows = [(i, "one line that is fairly long", *range(7)) for i in range(4)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    benchmark = spark.createDataFrame([(1, "other words")], "item_id long, text string")
+    clean = drop_contaminated(docs, benchmark)
+    assert clean.columns == docs.columns and sorted(map(tuple, clean.collect())) == rows
+    assert mark_contamination(docs, benchmark).columns == [*docs.columns, "n_words", "hit_words", "item_ids"]
+    assert sorted(map(tuple, mark_contamination(docs, benchmark).collect()))[3][:9] == rows[3]
+    kept = drop_repeated_lines(docs).collect()
+    assert sorted(r.doc_id for r in kept if r.text) == [3] and {tuple(r[2:9]) for r in kept} == {tuple(range(7))}
