@@ -111,6 +111,25 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(collect, "node long, n long, shingles array<long>")
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that are checkpointed and no longer referred to.
+
+    Spark deletes them once the driver's JVM has collected the plans that wrote them. A driver with little to do
+    rarely collects on its own, so the files of every round would stay on the executors until the end.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
+def hang_neighbours(edges: DataFrame) -> DataFrame:
+    """One round of :func:`components` over distinct edges ``a, b`` with ``a > b``."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+    wide = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    low = wide.groupBy("a").agg(F.min("b").alias("low"))
+    hung = wide.join(low, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
+    return hung.select("e.*").where("a <> b").distinct().checkpoint()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, root`` for ``a, b``: the smallest node that each linked node can reach.
 
@@ -119,14 +138,11 @@ def components(links: DataFrame) -> DataFrame:
     component's size, and no node's neighbours are gathered.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    free_shuffles(edges.sparkSession)
     state = None
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        wide = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = wide.groupBy("a").agg(F.min("b").alias("low"))
-        edges = wide.join(low, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-        edges = edges.select("e.*").where("a <> b").distinct().checkpoint()
+        edges = hang_neighbours(edges)
+        free_shuffles(edges.sparkSession)
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
@@ -209,12 +225,11 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(similar(common, F.col("n_a"), F.col("n_b"), percent)).select("a", "b").checkpoint()
 
 
-def asked_blocks(placed: DataFrame, hubs: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets that ``links`` leave in several components, dealt to pairs of blocks.
+def asked_blocks(placed: DataFrame, hubs: DataFrame, roots: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets that still lie in several components by their ``roots``, dealt to pairs of blocks.
 
     Each member is asked by every block of its bucket, and each member outside the hub's component asks every block (``query``).
     """
-    roots = components(links)
     rooted = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     main = hubs.join(roots, F.col("hub") == F.col("node"), "left").select("bucket", F.coalesce("root", "hub").alias("main"))
     members = F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same")
@@ -244,16 +259,18 @@ def link_classes(classes: DataFrame, docs: DataFrame, words: int, percent: int)
     # Sets are the bulk of the data: only the documents of some bucket send theirs.
     wanted = placed.select(F.col("node").alias("id")).distinct().checkpoint()
     sets = full_sets(probably_in(docs, wanted, "id").join(wanted, "id"), words).dropDuplicates(["node", "n"]).checkpoint()
-    links = linked(pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")), sets, percent)
+    free_shuffles(docs.sparkSession)
+    roots = components(linked(pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")), sets, percent))
 
+    # Later links join components, so each search starts from the roots found before.
     parts = ["bucket", "asking", "asked"]
-    nearest = asked_blocks(placed, hubs, links, classes).groupBy(*parts).applyInArrow(nearest_members(percent), "a long, b long").distinct()
-    links = links.unionByName(linked(nearest, sets, percent))
+    nearest = asked_blocks(placed, hubs, roots, classes).groupBy(*parts).applyInArrow(nearest_members(percent), "a long, b long").distinct()
+    roots = components(roots.toDF("a", "b").unionByName(linked(nearest, sets, percent)))
 
-    likely = asked_blocks(placed, hubs, links, classes).groupBy(*parts).applyInArrow(likely_members(percent), "bucket long, asking int, asked int, query boolean, node long, root long")
+    likely = asked_blocks(placed, hubs, roots, classes).groupBy(*parts).applyInArrow(likely_members(percent), "bucket long, asking int, asked int, query boolean, node long, root long")
     tasks = likely.join(sets, "node").select(*parts, "query", "node", "root", "n", "shingles")
     more = tasks.groupBy(*parts).applyInArrow(compare_blocks(percent), "a long, b long")
-    return components(links.unionByName(more))
+    return components(roots.toDF("a", "b").unionByName(more))
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
