@@ -5,6 +5,7 @@ All state lives in tables and folders under paths the caller owns; nothing is ke
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from scoreroute.plans.messages import build_messages, emit_messages, rules_of
 from scoreroute.schemas import MESSAGE_SCHEMA
 from scoreroute.sources.sinks import read_json_lines, read_table_at, write_json_lines, write_table
 from scoreroute.sources.tables import read_table
-from scoreroute.storage import ensure_checkpoint_dir, new_folder
+from scoreroute.storage import claim_file, ensure_checkpoint_dir, new_folder
 
 SNAPSHOT_COLUMNS = ["epk_id", "calibrated_score_array", "updated_at"]
 BATCH_COLUMNS = ["epk_id", "calibrated_score_array", "scored_at", "ingested_at"]
@@ -92,11 +93,14 @@ MARK_SCHEMA = T.StructType(
 )
 
 
+def _marks(spark: SparkSession, state_dir: str) -> DataFrame:
+    return spark.read.schema(MARK_SCHEMA).json(f"{state_dir}/marks/*").where("run is not null")
+
+
 def read_mark(spark: SparkSession, state_dir: str) -> tuple[int, int | None, str | None]:
     """The latest committed run: (run number, mark in epoch microseconds, output folder)."""
-    marks = f"{state_dir}/marks"
     try:
-        last = spark.read.schema(MARK_SCHEMA).json(f"{marks}/*").where("run is not null").orderBy(F.col("run").desc()).limit(1).collect()
+        last = _marks(spark, state_dir).orderBy(F.col("run").desc()).limit(1).collect()
     except Exception as exc:  # an empty state folder has no marks yet
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return 0, None, None
@@ -106,32 +110,53 @@ def read_mark(spark: SparkSession, state_dir: str) -> tuple[int, int | None, str
     return int(last[0]["run"]), int(last[0]["mark_micros"]), last[0]["output"]
 
 
+def commit_run(spark: SparkSession, state_dir: str, run: int, mark_micros: int, output: str | None) -> bool:
+    """Store a run's mark and output under its number; False if another run has taken the number."""
+    record = json.dumps({"run": run, "mark_micros": mark_micros, "output": output})
+    return claim_file(spark, f"{state_dir}/marks/run-{run}.json", record)
+
+
 def incremental_messages(
     spark: SparkSession, scores: DataFrame, rules: DataFrame, state_dir: str, initial_mark_micros: int
 ) -> DataFrame:
     """Emit messages for score rows ingested after the stored mark, then commit the new mark.
 
-    Each run writes its messages into a fresh attempt folder and then commits a mark record
-    naming that folder and the latest ``ingested_at`` it covered. A run that stops before the
-    commit leaves only an uncommitted folder that no reader uses; the next run starts again from
-    the last committed mark, so no row is lost or emitted twice. Returns this run's messages
-    (empty when nothing new arrived).
+    A new state folder starts with ``initial_mark_micros`` as its stored mark. Each run writes its
+    messages into a fresh folder and then commits a record naming that folder and the latest
+    ``ingested_at`` it covered. A run that stops before the commit leaves only a folder that no
+    reader uses, and the next run starts again from the last mark. Of runs that overlap, one commits
+    and the others start again behind its mark. So no row is lost or emitted twice. Returns this run's
+    messages (empty when nothing new arrived); :func:`committed_messages` has those of all runs.
+    """
+    if read_mark(spark, state_dir)[1] is None:
+        commit_run(spark, state_dir, 0, initial_mark_micros, None)
+    while True:
+        run, mark, _ = read_mark(spark, state_dir)
+        # The column itself is compared, so that the filter reaches the Parquet scan.
+        arrived = F.col("ingested_at")
+        pending = scores.where(arrived > F.timestamp_micros(F.lit(mark)))
+        upper = pending.agg(F.unix_micros(F.max(arrived))).first()[0]
+        if upper is None:
+            return spark.createDataFrame([], MESSAGE_SCHEMA)
+        batch = pending.where(arrived <= F.timestamp_micros(F.lit(upper)))
+        output = f"{state_dir}/messages/{uuid.uuid4().hex}"
+        write_json_lines(build_messages(batch, rules), output)
+        if commit_run(spark, state_dir, run + 1, int(upper), output):
+            return read_json_lines(spark, output, MESSAGE_SCHEMA)
+
+
+def committed_messages(spark: SparkSession, state_dir: str, after_run: int = 0) -> DataFrame:
+    """The messages of all committed runs later than ``after_run``, with their ``run``.
+
+    A consumer that remembers the last run it took gets every message, also those of a run whose caller was lost after its commit.
     """
-    run, mark, _ = read_mark(spark, state_dir)
-    lower = mark if mark is not None else initial_mark_micros
-    # The column itself is compared, so that the filter reaches the Parquet scan.
-    arrived = F.col("ingested_at")
-    pending = scores.where(arrived > F.timestamp_micros(F.lit(lower)))
-    upper = pending.agg(F.unix_micros(F.max(arrived))).first()[0]
-    if upper is None:
-        return spark.createDataFrame([], MESSAGE_SCHEMA)
-    batch = pending.where(arrived <= F.timestamp_micros(F.lit(upper)))
-    output = f"{state_dir}/messages/{uuid.uuid4().hex}"
-    write_json_lines(build_messages(batch, rules), output)
-    record = spark.createDataFrame([(run + 1, int(upper), output)], MARK_SCHEMA)
-    # A fresh folder for each attempt: one left half-written by a lost run is in nobody's way.
-    record.coalesce(1).write.mode("errorifexists").json(f"{state_dir}/marks/{uuid.uuid4().hex}")
-    return read_json_lines(spark, output, MESSAGE_SCHEMA)
+    if read_mark(spark, state_dir)[0] <= after_run:
+        return spark.createDataFrame([], MESSAGE_SCHEMA).withColumn("run", F.lit(None).cast("long"))
+    runs = _marks(spark, state_dir).where((F.col("run") > after_run) & F.col("output").isNotNull())
+    outputs = {r["output"]: r["run"] for r in runs.collect()}
+    stored = spark.read.schema(MESSAGE_SCHEMA).json(list(outputs)).withColumn("_folder", F.element_at(F.split("_metadata.file_path", "/"), -2))
+    numbers = spark.createDataFrame([(path.rsplit("/", 1)[1], run) for path, run in outputs.items()], "_folder string, run long")
+    return stored.join(F.broadcast(numbers), "_folder").select(*MESSAGE_SCHEMA.names, "run")
 
 
 # Mark used when no run has been committed yet: 2026-03-16 00:00:00 UTC in epoch microseconds.

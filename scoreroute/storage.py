@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -45,3 +46,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, under the checkpoint directory, for one run's output."""
     return f"{checkpoint_root(spark)}/scoreroute/{label}-{uuid.uuid4().hex}"
+
+
+def claim_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Store ``text`` as the file ``path`` unless it exists; return whether this call stored it.
+
+    The text is written beside the target and then renamed without overwriting, so readers never see half of it. Of several
+    calls for one path only one succeeds, as far as the storage renames atomically (HDFS does).
+    """
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    target = hadoop.Path(path)
+    draft = hadoop.Path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+    stream = draft.getFileSystem(conf).create(draft, False)
+    stream.write(text.encode())
+    stream.close()
+    no_overwriting = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(draft.getFileSystem(conf).getUri(), conf).rename(draft, target, no_overwriting)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True

@@ -54,51 +54,55 @@ def batch_writer(
     return write
 
 
-def committed_attempts(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(batch id, attempt token) of every committed batch, one attempt per batch id."""
+def _records(spark: SparkSession, folder: str, schema: T.StructType, after: int = -1) -> list:
+    """The commit records in ``folder``, whose first field numbers them, from those numbered above ``after``."""
+    number = schema.names[0]
     try:
-        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/commits/*/*")
-        rows = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).orderBy("batch_id").collect()
-    except Exception as exc:  # no batch has been committed yet
+        # The number is in the path too, so records up to ``after`` are not opened.
+        return spark.read.schema(schema).json(folder).where(F.col(number) > after).collect()
+    except Exception as exc:  # nothing has been committed yet
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return []
         raise
-    return [(int(r["batch_id"]), r["attempt"]) for r in rows]
 
 
-BASE_SCHEMA = T.StructType([T.StructField("upto", T.LongType()), T.StructField("attempt", T.StringType())])
+def committed_attempts(spark: SparkSession, root: str, after: int = -1) -> list[tuple[int, str]]:
+    """(batch id, attempt token) of every batch committed after batch ``after``, one attempt per batch id."""
+    found = sorted(((r["batch_id"], r["attempt"]) for r in _records(spark, f"{root}/commits", COMMIT_SCHEMA, after)), reverse=True)
+    return sorted(dict(found).items())
 
 
-def _latest_base(spark: SparkSession, root: str, table: str) -> tuple[int, str] | None:
-    """(last batch id covered, attempt token) of the newest committed compaction of ``table``."""
-    try:
-        rows = spark.read.schema(BASE_SCHEMA).json(f"{root}/base_commits/{table}/*/*").orderBy(F.col("upto").desc()).limit(1).collect()
-    except Exception as exc:  # the table has never been compacted
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-    return (int(rows[0]["upto"]), rows[0]["attempt"]) if rows else None
+BASE_SCHEMA = T.StructType([T.StructField("upto", T.LongType()), T.StructField("attempt", T.StringType()), T.StructField("after", T.LongType())])
+
+
+def _bases(spark: SparkSession, root: str, table: str) -> list[tuple[int, str]]:
+    """(last batch id covered, attempt token) of the bases that make up the compacted part of ``table``, newest first."""
+    found = {r["upto"]: r for r in sorted(_records(spark, f"{root}/base_commits/{table}", BASE_SCHEMA), key=lambda r: r["attempt"])}
+    bases, upto = [], max(found, default=-1)
+    while upto >= 0:
+        bases.append((upto, found[upto]["attempt"]))
+        upto = -1 if found[upto]["after"] is None else found[upto]["after"]
+    return bases
+
+
+def _stored(spark: SparkSession, folder: str, number: str, attempts: list[tuple[int, str]], schema: T.StructType) -> DataFrame:
+    """The rows of some attempts under ``folder``, with the number of their batch as ``batch_id``."""
+    columns = T.StructType([*schema.fields, T.StructField(number, T.LongType()), T.StructField("attempt", T.StringType())])
+    if not attempts:
+        return spark.createDataFrame([], columns).drop("attempt").withColumnRenamed(number, "batch_id")
+    paths = [f"{folder}/{number}={n}/attempt={a}" for n, a in attempts]
+    return spark.read.schema(columns).option("basePath", folder).parquet(*paths).drop("attempt").withColumnRenamed(number, "batch_id")
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, table: str = "rows") -> DataFrame:
-    """All committed rows of one table, with the ``batch_id`` they were written in (one scan).
+    """All committed rows of one table, with the ``batch_id`` they were written in.
 
     After a compaction the rows come from its base table (tagged with the last batch id it
     covers) plus the batches committed after it.
     """
-    base = _latest_base(spark, root, table)
-    upto = base[0] if base else -1
-    attempts = [(b, a) for b, a in committed_attempts(spark, root) if b > upto]
-    with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
-    out = spark.createDataFrame([], with_batch).drop("attempt")
-    if base:
-        stored = spark.read.schema(schema).parquet(f"{root}/base/{table}/upto={base[0]}/attempt={base[1]}")
-        out = out.unionByName(stored.withColumn("batch_id", F.lit(base[0]).cast("bigint")))
-    if attempts:
-        data = f"{root}/data/{table}"
-        paths = [f"{data}/batch_id={b}/attempt={a}" for b, a in attempts]
-        out = out.unionByName(spark.read.schema(with_batch).option("basePath", data).parquet(*paths).drop("attempt"))
-    return out
+    bases = _bases(spark, root, table)
+    later = committed_attempts(spark, root, bases[0][0] if bases else -1)
+    return _stored(spark, f"{root}/base/{table}", "upto", bases, schema).unionByName(_stored(spark, f"{root}/data/{table}", "batch_id", later, schema))
 
 
 def current_rows(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], table: str = "rows") -> DataFrame:
@@ -109,21 +113,23 @@ def current_rows(spark: SparkSession, root: str, schema: T.StructType, keys: Seq
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], table: str = "rows") -> int | None:
-    """Store the current row per key of an update-mode table as a new base; return the batch id it covers.
+def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str] = (), table: str = "rows") -> int | None:
+    """Gather the batches committed so far in a base; return the last batch id covered.
 
-    Readers then read the base plus later batches only, so reading stays proportional to the
-    number of keys rather than to the number of micro-batches. The base is written to a fresh
-    folder and committed by a record written after it; earlier files are left in place.
+    With ``keys`` the table is an update-mode one: the new base holds the current row of each key and replaces earlier
+    bases. Without, rows are only ever appended: the new base holds those of the batches since the last
+    base and stands beside it, so no row is rewritten twice. Readers then open the bases and later batches only. A base is
+    written to a fresh folder and committed by a record written after it; earlier files are left in place.
     """
-    attempts = committed_attempts(spark, root)
-    if not attempts:
-        return None
-    upto = attempts[-1][0]
-    current = current_rows(spark, root, schema, keys, table)
-    rows = [f.name for f in schema.fields]
+    bases = _bases(spark, root, table)
+    last = bases[0][0] if bases else -1
+    later = committed_attempts(spark, root, last)
+    if not later:
+        return last if bases else None
+    upto = later[-1][0]
+    rows = current_rows(spark, root, schema, keys, table) if keys else _stored(spark, f"{root}/data/{table}", "batch_id", later, schema)
     token = uuid.uuid4().hex
-    current.select(*rows).write.mode("errorifexists").parquet(f"{root}/base/{table}/upto={upto}/attempt={token}")
-    record = spark.createDataFrame([(upto, token)], BASE_SCHEMA)
+    rows.select(*schema.names).write.mode("errorifexists").parquet(f"{root}/base/{table}/upto={upto}/attempt={token}")
+    record = spark.createDataFrame([(upto, token, -1 if keys else last)], BASE_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{root}/base_commits/{table}/upto={upto}/attempt={token}")
     return upto

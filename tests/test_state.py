@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from scoreroute.operators.latest import merge_snapshot
 from scoreroute.plans.messages import rules_of
-from scoreroute.plans.state import incremental_messages, read_mark
+from scoreroute.plans import state as state_jobs
+from scoreroute.plans.state import commit_run, committed_messages, incremental_messages, read_mark
 from scoreroute.sources.tables import read_table
 from scoreroute.storage import new_folder
 
@@ -75,3 +76,26 @@ def test_half_written_mark_does_not_block_the_next_run(spark, sf001):
     assert incremental_messages(spark, scores, rules_of(spark, sf001), state, mark).count() > 0
     assert read_mark(spark, state)[0] == 1
     assert incremental_messages(spark, scores, rules_of(spark, sf001), state, mark).count() == 0
+
+
+def test_overlapping_runs_deliver_each_row_once(spark, monkeypatch):
+    scores = spark.createDataFrame(
+        [(1, {"a": 1.0}, ts(2)), (2, {"a": 2.0}, ts(3))], "epk_id long, calibrated_score_array map<string,double>, ingested_at timestamp"
+    )
+    rules = spark.createDataFrame([(1, "a", "X")], "priority int, intent string, system_name string")
+    state, others = new_folder(spark, "incremental-overlap"), []
+    write = state_jobs.write_json_lines
+
+    def write_while_another_run_commits(messages, path):
+        write(messages, path)
+        if not others:
+            others.append(None)
+            others[0] = incremental_messages(spark, scores.where("epk_id = 1"), rules, state, 0)
+
+    monkeypatch.setattr(state_jobs, "write_json_lines", write_while_another_run_commits)
+    mine = incremental_messages(spark, scores, rules, state, 0)
+    assert [r["key"] for r in others[0].collect()] == [1] and [r["key"] for r in mine.collect()] == [2]
+    assert not commit_run(spark, state, 2, 0, None) and read_mark(spark, state)[0] == 2
+    assert sorted((r["run"], r["key"]) for r in committed_messages(spark, state).collect()) == [(1, 1), (2, 2)]
+    assert [r["key"] for r in committed_messages(spark, state, after_run=1).collect()] == [2]
+    assert committed_messages(spark, state, after_run=2).count() == committed_messages(spark, new_folder(spark, "no-runs")).count() == 0

@@ -43,6 +43,20 @@ def test_sink_reads_one_attempt_per_batch(spark):
     assert read_batches(spark, root, PAIR_COUNT_SCHEMA).count() == 2
 
 
+def test_appended_rows_are_compacted_once(spark):
+    root = tempfile.mkdtemp(prefix="append-test-")
+    rows, write = spark.range(3).toDF("epk_id"), batch_writer(root)
+    assert compact(spark, root, rows.schema) is None
+    for batch in range(6):
+        write(rows.withColumn("epk_id", F.col("epk_id") + 10 * batch), batch)
+        if batch in (1, 3):
+            assert compact(spark, root, rows.schema) == compact(spark, root, rows.schema) == batch
+    found = sorted((r["batch_id"], r["epk_id"]) for r in read_batches(spark, root, rows.schema).collect())
+    assert found == sorted((max(b, b // 2 * 2 + 1) if b < 4 else b, 10 * b + i) for b in range(6) for i in range(3))
+    # The second base holds only what came after the first.
+    assert spark.read.parquet(f"{root}/base/rows/upto=3").count() == 6
+
+
 def test_messages_and_counts_survive_restart(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     out_msgs, out_counts, out_latest = (tempfile.mkdtemp(prefix=p) for p in ("msgs-", "counts-", "latest-"))
@@ -60,6 +74,7 @@ def test_messages_and_counts_survive_restart(spark):
     land(spark, landing, [(1, ["b", "a"], [1.0, 2.0], t(2), t(2)), (None, ["z"], [3.0], t(2), t(2))])
     run()
     compact(spark, out_counts, PAIR_COUNT_SCHEMA, ["system_name", "epk_id"])
+    compact(spark, out_msgs, ROUTED_ITEM_SCHEMA)
     # Second delivery after the stop: a repeat row, a late row for entity 1 and a new entity.
     land(spark, landing, [(1, ["b", "a"], [1.0, 2.0], t(2), t(3)), (1, ["n"], [4.0], t(1), t(4)), (2, [], [], t(5), t(5))])
     run()
