@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from scoreroute.llm.language_model import MIN_COUNT, RARE, class_sizes, classed_words, score_texts, trained
-from scoreroute.llm.perplexity import ALPHABET, SIZE, classify_quality, frequent_characters, gram_counts, keep_good_documents, smoothed
+from scoreroute.llm.perplexity import ALPHABET, SIZE, classify_quality, frequent_characters, gram_counts, keep_good_documents, smoothed, trained_models
 
 
 def made_up_corpus(rng, n, lengths=(20, 60)):
@@ -97,6 +97,25 @@ def test_classifier_rejects_toxic_text(spark):
         assert sum(i in kept for i in part if not toxic[i]) >= 0.95 * sum(not toxic[i] for i in part)
 
 
+def test_classifier_learns_from_every_trusted_document(spark):
+    """The final model holds the counts of all trusted texts, and each half's model those of its own."""
+    rng = random.Random(8)
+    rows = [("x", t, i % 10 == 0, i % 2) for i, t in enumerate(made_up_corpus(rng, 120))]
+    texts = spark.createDataFrame(rows, "_lang string, text string, toxic boolean, half int")
+    for model, part in zip(trained_models(texts), ("true", "half = 0", "half = 1")):
+        alphabet, log_p, _, _ = model.value
+        assert np.allclose(log_p, smoothed(gram_counts(texts.where(f"not toxic and {part}"), alphabet)), atol=1e-5)
+
+
+def test_signs_of_every_trusted_document_are_known(spark):
+    """Each rare sign stands in one trusted text only, and the model has seen them all."""
+    signs = [chr(0x3B1 + i) for i in range(24)]
+    docs = [(i, f"{signs[i % 24] * 3} {i % 7} the of and to", "x") for i in range(24)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(24)], "doc_id long, quality int, toxic int")
+    rows = classify_quality(spark.createDataFrame(docs, "doc_id long, text string, lang string"), labels).collect()
+    assert max(r.perplexity for r in rows) < 1.5 * min(r.perplexity for r in rows)
+
+
 def test_rare_languages_get_limits_from_all_trusted_documents(spark):
     rng = random.Random(6)
     greek = lambda: " ".join("".join(rng.choice("αβγδεηικλμνοπρστυω") for _ in range(4)) for _ in range(30))
@@ -105,7 +124,7 @@ def test_rare_languages_get_limits_from_all_trusted_documents(spark):
     junk = [(3000 + i, "".join(rng.choice("ϞϠϡϢϣϤ#") for _ in range(120)), "rare") for i in range(10)]
     docs = spark.createDataFrame(good + junk, "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(r[0], 1, 0) for r in good], "doc_id long, quality int, toxic int")
-    rows = {r.doc_id: r for r in classify_quality(docs, labels, max_trusted=40).collect()}
+    rows = {r.doc_id: r for r in classify_quality(docs, labels).collect()}
     assert not any(rows[r[0]].kept for r in junk) and sum(rows[r[0]].kept for r in good[1500:]) >= 36
     for lang in ("x", "rare"):
         found = sorted(rows[r[0]].perplexity for r in good if r[2] == lang)
