@@ -12,7 +12,7 @@ and no bucket is ever spelled out in pairs:
 2. in buckets that this leaves in several components, one byte of every slot is compared between the members outside the
    hub's component and the whole bucket, one block with one block at a time. Each such member is compared with the one that is
    nearest by these bytes, which joins most of them;
-3. in buckets that are still open, the sets of all members that the bytes put near another component are compared.
+3. where members that the bytes put near each other still lie in several components, their sets are compared.
 
 All steps compare full sets, so each link is exact. A pair that is similar enough fails to meet in a bucket, or to
 look near by its bytes, only with the small probabilities given below.
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from scoreroute.llm.bit_table import probably_in
 from scoreroute.llm.texts import mix, owners, packed, prefix_hash, signed, slices, span_hash, unpacked, word_hashes
-from scoreroute.storage import ensure_checkpoint_dir
+from scoreroute.storage import ensure_checkpoint_dir, free_shuffles
 
 #: 36 bands of 6 slots: a pair of similarity 0.8 misses all of them once in 55,000 times.
 BANDS, BAND_SLOTS = 36, 6
@@ -111,15 +111,6 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(collect, "node long, n long, shingles array<long>")
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of results that are checkpointed and no longer referred to.
-
-    Spark deletes them once the driver's JVM has collected the plans that wrote them. A driver with little to do
-    rarely collects on its own, so the files of every round would stay on the executors until the end.
-    """
-    spark.sparkContext._jvm.System.gc()
-
-
 def hang_neighbours(edges: DataFrame) -> DataFrame:
     """One round of :func:`components` over distinct edges ``a, b`` with ``a > b``."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -169,15 +160,18 @@ def near_by_slots(rows: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarra
             yield q, open_ones[near], equal[near]
 
 
-def nearest_members(percent: int):
-    """For two blocks of a bucket: each ``query`` row's most likely link to another component."""
+def near_members(percent: int):
+    """The rows of two blocks of a bucket that may be linked across components; ``nearest`` is each ``query`` row's most likely link."""
 
-    def nearest(rows: pa.Table) -> pa.Table:
-        found = np.array([(q, near[equal.argmax()]) for q, near, equal in near_by_slots(rows, percent)], np.int64).reshape(-1, 2)
-        node = rows["node"].to_numpy()
-        return pa.table({"a": node[found[:, 0]], "b": node[found[:, 1]]})
+    def near(rows: pa.Table) -> pa.Table:
+        keep, nearest = np.zeros(len(rows), bool), np.full(len(rows), -1)
+        for q, others, equal in near_by_slots(rows, percent):
+            keep[q] = keep[others] = True
+            nearest[q] = others[equal.argmax()]
+        link = pa.array(rows["node"].to_numpy()[nearest], mask=nearest < 0)
+        return rows.select(["bucket", "asking", "asked", "query", "node"]).append_column("nearest", link).filter(pa.array(keep))
 
-    return nearest
+    return near
 
 
 def likely_members(percent: int):
@@ -245,6 +239,16 @@ def asked_blocks(placed: DataFrame, hubs: DataFrame, roots: DataFrame, classes:
     return dealt.select("bucket", "role.*", "node", "root").join(classes.select("node", "n", "slots"), "node")
 
 
+def still_open(near: DataFrame, roots: DataFrame, parts: list[str]) -> DataFrame:
+    """The rows of ``near``, with their ``root``, of those pairs of blocks that still hold several components.
+
+    Components only grow, so members that nothing of another component was near to before need not be asked again.
+    """
+    rooted = near.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = rooted.groupBy(*parts).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select(*parts)
+    return rooted.join(several, parts, "left_semi")
+
+
 def link_classes(classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``node, root`` of the classes ``node, n, bands, slots`` that are linked to others."""
     placed = classes.select("node", "n", F.explode("bands").alias("bucket"))
@@ -258,17 +262,22 @@ def link_classes(classes: DataFrame, docs: DataFrame, words: int, percent: int)
 
     # Sets are the bulk of the data: only the documents of some bucket send theirs.
     wanted = placed.select(F.col("node").alias("id")).distinct().checkpoint()
-    sets = full_sets(probably_in(docs, wanted, "id").join(wanted, "id"), words).dropDuplicates(["node", "n"]).checkpoint()
+    sets = full_sets(probably_in(docs, wanted, "id").join(wanted, "id").dropDuplicates(["id", "text"]), words).checkpoint()
     free_shuffles(docs.sparkSession)
     roots = components(linked(pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")), sets, percent))
 
     # Later links join components, so each search starts from the roots found before.
     parts = ["bucket", "asking", "asked"]
-    nearest = asked_blocks(placed, hubs, roots, classes).groupBy(*parts).applyInArrow(nearest_members(percent), "a long, b long").distinct()
-    roots = components(roots.toDF("a", "b").unionByName(linked(nearest, sets, percent)))
+    near = asked_blocks(placed, hubs, roots, classes).groupBy(*parts).applyInArrow(near_members(percent), "bucket long, asking int, asked int, query boolean, node long, nearest long").checkpoint()
+    free_shuffles(docs.sparkSession)
+    nearest = near.where("nearest is not null").select(F.col("node").alias("a"), F.col("nearest").alias("b")).distinct()
+    ends = nearest.select(F.explode(F.array("a", "b")).alias("node"))
+    roots = components(roots.toDF("a", "b").unionByName(linked(nearest, probably_in(sets, ends, "node"), percent)))
 
-    likely = asked_blocks(placed, hubs, roots, classes).groupBy(*parts).applyInArrow(likely_members(percent), "bucket long, asking int, asked int, query boolean, node long, root long")
-    tasks = likely.join(sets, "node").select(*parts, "query", "node", "root", "n", "shingles")
+    likely = still_open(near.drop("nearest"), roots, parts).join(classes.select("node", "n", "slots"), "node").groupBy(*parts)
+    likely = likely.applyInArrow(likely_members(percent), "bucket long, asking int, asked int, query boolean, node long, root long").checkpoint()
+    free_shuffles(docs.sparkSession)
+    tasks = likely.join(probably_in(sets, likely, "node"), "node").select(*parts, "query", "node", "root", "n", "shingles")
     more = tasks.groupBy(*parts).applyInArrow(compare_blocks(percent), "a long, b long")
     return components(roots.toDF("a", "b").unionByName(more))
 

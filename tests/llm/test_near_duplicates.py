@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from scoreroute.llm.near_duplicates import components, group_near_duplicates, keep_one_of_each_group, likely_members, shingle_sets, signatures
+from scoreroute.llm.near_duplicates import components, group_near_duplicates, keep_one_of_each_group, likely_members, shingle_sets, signatures, still_open
 from scoreroute.llm.texts import text_buffer
 
 
@@ -83,3 +83,10 @@ def test_few_documents_of_a_template_send_their_sets():
     rows["slots"][300] = rows["slots"][7]
     kept = likely_members(80)(pa.table(rows))["root"].to_pylist()
     assert 300 in kept and 7 in kept
+
+
+def test_only_blocks_in_several_components_are_asked_again(spark):
+    near = spark.createDataFrame([(1, 0, 0, True, 5), (1, 0, 0, False, 6), (2, 0, 0, True, 5), (2, 0, 0, False, 7), (2, 0, 1, False, 6)], "bucket long, asking int, asked int, query boolean, node long")
+    roots = spark.createDataFrame([(5, 5), (6, 5)], "node long, root long")
+    rows = still_open(near, roots, ["bucket", "asking", "asked"]).select("bucket", "asked", "node", "root").collect()
+    assert sorted(map(tuple, rows)) == [(2, 0, 5, 5), (2, 0, 7, 7)]
