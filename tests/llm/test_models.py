@@ -1,16 +1,19 @@
 """The two language models: exact base figures, normalised probabilities, held-out accuracy."""
 
 import math
+import os
 import random
 import re
 import zlib
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from scoreroute.llm.bit_table import TABLE_BITS
 from scoreroute.llm.language_model import MIN_COUNT, RARE, class_sizes, classed_words, score_texts, trained
-from scoreroute.llm.perplexity import ALPHABET, SIZE, classify_quality, frequent_characters, gram_counts, keep_good_documents, smoothed, trained_models
+from scoreroute.llm.perplexity import ALPHABET, SIZE, classify_quality, frequent_characters, gram_counts, keep_good_documents, labelled, smoothed, trained_models
 
 
 def made_up_corpus(rng, n, lengths=(20, 60)):
@@ -129,3 +132,27 @@ def test_rare_languages_get_limits_from_all_trusted_documents(spark):
     for lang in ("x", "rare"):
         found = sorted(rows[r[0]].perplexity for r in good if r[2] == lang)
         assert math.isclose(rows[next(r[0] for r in good if r[2] == lang)].threshold, 1.05 * found[math.ceil(0.995 * len(found)) - 1])
+
+
+def stored_bytes(spark):
+    root = urlparse(spark.sparkContext.getCheckpointDir()).path
+    return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(root) for f in files)
+
+
+def test_classifier_stores_no_copy_of_the_labelled_texts(spark):
+    texts = made_up_corpus(random.Random(9), 300, (5000, 5000))
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, int(i % 9 == 0)) for i in range(300)], "doc_id long, quality int, toxic int")
+    before = stored_bytes(spark)
+    assert classify_quality(docs, labels).count() == 300
+    assert stored_bytes(spark) - before < 0.5 * sum(map(len, texts))
+
+
+def test_labels_find_documents_that_share_a_place_in_the_tables(spark):
+    ids = spark.range(300_000).groupBy(F.shiftrightunsigned(F.xxhash64("id"), 64 - TABLE_BITS)).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    pairs = [r.ids for r in ids.where("size(ids) = 2").orderBy("ids").limit(60).collect()]
+    # In each pair, one document is trusted; the other is toxic, trusted or has no label.
+    marks = {p[0]: False for p in pairs} | {p[1]: i % 3 == 0 for i, p in enumerate(pairs) if i % 3 < 2}
+    docs = [(i, f"text {i}") for p in pairs for i in p] + [(pairs[0][0], "again"), (None, "no id")]
+    found = labelled(spark.createDataFrame(docs, "_id long, text string"), spark.createDataFrame([*marks.items(), (None, True)], "_id long, toxic boolean"))
+    assert len(pairs) == 60 and sorted(tuple(r) for r in found.select("_id", "text", "toxic").collect()) == sorted((i, t, marks[i]) for i, t in docs if i in marks)
