@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreroute.llm.bit_table import bit_table, is_set
 from scoreroute.llm.texts import CHUNK, SLICE_BYTES, in_chunks, signed, slices, word_hashes
-from scoreroute.storage import ensure_checkpoint_dir
+from scoreroute.storage import ensure_checkpoint_dir, free_shuffles
 
 FREQUENT, SHARED, MIN_COUNT = 510, 64, 10
 RARE = FREQUENT + SHARED
@@ -103,14 +104,17 @@ def context_traits(counts: np.ndarray) -> np.ndarray:
     return np.rint(traits * PRECISION).astype(np.int64)
 
 
-def word_traits(texts: DataFrame, vocabulary: np.ndarray, traits: np.ndarray) -> DataFrame:
-    """``word, total, t0, t1, ...``: every word's count and the summed traits of its contexts."""
+def word_traits(texts: DataFrame, vocabulary: np.ndarray, traits: np.ndarray, wanted: DataFrame) -> DataFrame:
+    """``word, total, t0, t1, ...``: the count of each ``wanted`` word, and of a few others, and the summed traits of its contexts."""
     names = [f"t{i}" for i in range(TRAITS)]
+    table = texts.sparkSession.sparkContext.broadcast(bit_table(wanted.select(F.col("word").alias("hash"))))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, at = batch_tokens(batch.column("text"))
             context = contexts(word_classes(words, vocabulary), at, len(vocabulary))
+            asked = is_set(table.value, words)
+            words, context = words[asked], context[asked]
             word, place, n = np.unique(words, return_inverse=True, return_counts=True)
             sums = [np.bincount(place, traits[context, i], len(word)).astype(np.int64) for i in range(TRAITS)]
             yield pa.RecordBatch.from_arrays([signed(word), pa.array(n), *map(pa.array, sums)], ["word", "n", *names])
@@ -138,13 +142,15 @@ def classed_words(training: DataFrame) -> DataFrame:
     """``word, total, class`` for every word of the column ``text``, checkpointed.
 
     The centres of the shared classes are fitted on the ``FITTED_WORDS`` most frequent words; every word is then assigned.
+    Rare words, most of all words, share one class whatever their company, so no traits are gathered for them.
     """
     counts = word_counts(training).checkpoint()
     top = [r.word for r in counts.orderBy(F.desc("total"), "word").limit(FREQUENT).collect()]
     vocabulary = np.sort(np.array(top, np.int64).view(np.uint64))
-    known = word_traits(training, vocabulary, context_traits(pair_counts(training, vocabulary))).checkpoint()
+    frequent = F.col("total") >= MIN_COUNT
+    known = word_traits(training, vocabulary, context_traits(pair_counts(training, vocabulary)), counts.where(frequent)).where(frequent).checkpoint()
     company = [(F.col(f"t{i}") / F.col("total")).alias(f"t{i}") for i in range(TRAITS)]
-    sample = known.where(F.col("total") >= MIN_COUNT).orderBy(F.desc("total"), "word").limit(FITTED_WORDS).select(*company).toPandas()
+    sample = known.orderBy(F.desc("total"), "word").limit(FITTED_WORDS).select(*company).toPandas()
     centres = centres_of(sample.to_numpy(float)) if len(sample) else np.zeros((1, TRAITS))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +160,8 @@ def classed_words(training: DataFrame) -> DataFrame:
             shared = np.where(total >= MIN_COUNT, FREQUENT + nearest(np.stack(sums, axis=1) / total[:, None], centres), RARE)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.where(own < len(vocabulary), own, shared).astype(np.int16))], ["word", "total", "class"])
 
-    return known.mapInArrow(assign, "word long, total long, class short").checkpoint()
+    rare = counts.where(~frequent).select("word", "total", *[F.lit(0).cast("long").alias(f"t{i}") for i in range(TRAITS)])
+    return known.unionByName(rare).mapInArrow(assign, "word long, total long, class short").checkpoint()
 
 
 def class_sizes(words: DataFrame) -> np.ndarray:
@@ -263,6 +270,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
     words = classed_words(texts.where(~F.col("held_out")).select("text"))
+    free_shuffles(docs.sparkSession)
     n, v = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
     sizes = class_sizes(words)
     chunks = in_chunks(texts, "id", docs_per_chunk)

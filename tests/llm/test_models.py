@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from scoreroute.llm.bit_table import TABLE_BITS
-from scoreroute.llm.language_model import MIN_COUNT, RARE, class_sizes, classed_words, score_texts, trained
+from scoreroute.llm.language_model import MIN_COUNT, RARE, TRAITS, class_sizes, classed_words, score_texts, trained, word_counts, word_traits
 from scoreroute.llm.perplexity import ALPHABET, SIZE, classify_quality, frequent_characters, gram_counts, keep_good_documents, labelled, smoothed, trained_models
 
 
@@ -56,6 +56,15 @@ def test_word_model_is_normalised(spark):
     assert np.allclose(trained(counts * 100), counts / counts.sum(axis=1, keepdims=True), atol=0.1)
 
 
+def test_traits_are_gathered_for_frequent_words_only(spark):
+    texts = spark.createDataFrame([(" ".join(["often"] * 12 + [f"r{i}_{k}" for k in range(50)]),) for i in range(40)], "text string")
+    counts = word_counts(texts)
+    frequent = counts.where(F.col("total") >= MIN_COUNT)
+    found = word_traits(texts, np.zeros(0, np.uint64), np.zeros((1, TRAITS), np.int64), frequent).collect()
+    assert sorted((r.word, r.total) for r in found) == sorted(map(tuple, frequent.collect()))
+    assert len(found) == 2 and counts.count() == 2002
+
+
 def test_language_model_takes_short_and_repeated_texts(spark):
     docs = spark.createDataFrame([(1, None), (1, None), (2, "a"), (2, "a"), (3, "")], "doc_id long, text string").repartition(5)
     rows = sorted(score_texts(docs, F.lit(None).cast("boolean"), docs_per_chunk=1).collect())
