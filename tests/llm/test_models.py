@@ -165,3 +165,14 @@ def test_labels_find_documents_that_share_a_place_in_the_tables(spark):
     docs = [(i, f"text {i}") for p in pairs for i in p] + [(pairs[0][0], "again"), (None, "no id")]
     found = labelled(spark.createDataFrame(docs, "_id long, text string"), spark.createDataFrame([*marks.items(), (None, True)], "_id long, toxic boolean"))
     assert len(pairs) == 60 and sorted(tuple(r) for r in found.select("_id", "text", "toxic").collect()) == sorted((i, t, marks[i]) for i, t in docs if i in marks)
+
+
+def test_labelling_and_counting_share_one_python_step(spark, capsys):
+    """Each step of its own would hold another worker with its copy of the texts for every running task."""
+    docs = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(made_up_corpus(random.Random(10), 40))], "_id long, text string, half int")
+    known = labelled(docs, spark.createDataFrame([(i, i % 5 == 0) for i in range(30)], "_id long, toxic boolean"))
+    alphabet = frequent_characters(docs)
+    counts = gram_counts(known, alphabet, "half")
+    counts.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert sorted(counts.collect()) == sorted(gram_counts(docs.where("_id < 30"), alphabet, "half").collect())
