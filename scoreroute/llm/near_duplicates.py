@@ -113,14 +113,20 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
 
 def hang_neighbours(edges: DataFrame) -> DataFrame:
     """One round of :func:`components` over distinct edges ``a, b`` with ``a > b``."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
     lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-    wide = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    wide = edges.join(lowest.withColumnRenamed("a", "b"), "b").select("a", F.col("low").alias("b"))
     low = wide.groupBy("a").agg(F.min("b").alias("low"))
     hung = wide.join(low, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
     return hung.select("e.*").where("a <> b").distinct().checkpoint()
 
 
+def only_stars(edges: DataFrame) -> bool:
+    """Whether in distinct edges ``a, b`` every ``a`` has one edge and is no other edge's ``b``."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("e")).select("e.*")
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count(F.lit(1)).alias("edges")).agg(F.count_if((F.col("up") > 0) & (F.col("edges") > 1))).first()[0] == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, root`` for ``a, b``: the smallest node that each linked node can reach.
 
@@ -130,14 +136,10 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     free_shuffles(edges.sparkSession)
-    state = None
-    while True:
+    while not only_stars(edges):
         edges = hang_neighbours(edges)
         free_shuffles(edges.sparkSession)
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        state = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
 def similar(common, n, m, percent: int):

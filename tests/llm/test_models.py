@@ -119,6 +119,16 @@ def test_classifier_learns_from_every_trusted_document(spark):
         assert np.allclose(log_p, smoothed(gram_counts(texts.where(f"not toxic and {part}"), alphabet)), atol=1e-5)
 
 
+def test_models_share_their_jobs(spark):
+    """The driver keeps track of every job's tasks, so three models must not take three times the jobs."""
+    texts = spark.createDataFrame([("x", f"the of and {i} to", i % 10 == 0, i % 2) for i in range(40)], "_lang string, text string, toxic boolean, half int")
+    context = spark.sparkContext
+    context.setJobGroup("models", "quality models")
+    trained_models(texts)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("models")) <= 40
+
+
 def test_signs_of_every_trusted_document_are_known(spark):
     """Each rare sign stands in one trusted text only, and the model has seen them all."""
     signs = [chr(0x3B1 + i) for i in range(24)]

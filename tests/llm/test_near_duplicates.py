@@ -64,6 +64,16 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 10 for i in range(10, 61)}, **{i: 5 for i in range(100, 140)}, 5: 5}
 
 
+def test_finished_components_are_not_searched_again(spark):
+    """Every round costs the driver a job for each of its shuffles."""
+    context = spark.sparkContext
+    context.setJobGroup("stars", "components of stars")
+    got = {r.node: r.root for r in components(spark.createDataFrame([(i, i % 3) for i in range(3, 40)], "a long, b long")).collect()}
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {i: i % 3 for i in range(40)}
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("stars")) <= 12
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(4, text, "b"), (2, text + " x", "a"), (9, None, "c"), (8, "", None)], "doc_id long, text string, n string")
