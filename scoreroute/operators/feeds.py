system_feeds: move each item once and write few files per system

Symptom: system_feeds shuffled 17 times the score maps it reads, and wrote one file for each task and system.
Evidence: 358 MB written to shuffles for 20 MB of score maps. Items and their counts by (system, entity, position, intent) moved five times, although only very large entities need to be numbered in such cells.
Fix: Entities with at most 100,000 items are numbered and cut into parts after one shuffle in ranges of (system, entity). Larger ones are still spread over many tasks. Finding them takes one count per entity. The range bounds are one more read of the input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 913 -> 514 s, shuffle 3.55 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.76 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 520 -> 570 MB; at 6 GB of input CPU 3603 -> 1927 s, shuffle 16.76 -> 2.65 GB, spill 2.66 -> 3.62 GB, read 2.93 -> 4.57 GB, longest task 30 -> 38 s, peak JVM execution memory of a task 872 -> 1208 MB; with hot keys, at 1 GB of input CPU 746 -> 632 s, shuffle 3.12 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.72 GB, longest task 14 -> 27 s, peak JVM execution memory of a task 554 -> 570 MB.

@@ -7,6 +7,21 @@ from pyspark.sql import functions as F
 
 from scoreroute.operators.numbering import number_within_cells
 
+# An entity with more items is spread over many tasks. At most the 1,000 largest are; any other holds less than 0.1% of all items.
+MAX_ITEMS_TOGETHER = 100_000
+MAX_SPREAD_ENTITIES = 1_000
+
+
+def split_large_entities(routed: DataFrame, max_together: int = MAX_ITEMS_TOGETHER) -> tuple[DataFrame, DataFrame | None]:
+    """The items of ordinary entities, and those of entities with more than ``max_together`` items (None without any)."""
+    counts = routed.groupBy("epk_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_together)
+    large = [r.epk_id for r in counts.orderBy(F.desc("n")).limit(MAX_SPREAD_ENTITIES).collect()]
+    if not large:
+        return routed, None
+    known = F.col("epk_id").isin([e for e in large if e is not None])
+    is_large = F.when(F.col("epk_id").isNull(), None in large).otherwise(known)
+    return routed.where(~is_large), routed.where(is_large)
+
 
 def numbered_items(routed: DataFrame) -> DataFrame:
     """``entity_id, pos, intent, score, system_name`` with ``pos`` the item's index in its entity's message."""
@@ -15,16 +30,23 @@ def numbered_items(routed: DataFrame) -> DataFrame:
     return numbered.select(F.col("epk_id").alias("entity_id"), index, "intent", "score", "system_name")
 
 
-def feed_parts(routed: DataFrame, part_size: int = 100) -> DataFrame:
+def feed_parts(routed: DataFrame, part_size: int = 100, max_together: int = MAX_ITEMS_TOGETHER) -> DataFrame:
     """``system_name, epk_id, part, n_parts, items``: each system's items of an entity, cut into parts.
 
     Items keep the order of :func:`numbered_items`. Parts count from 1, and only the last one of a
-    system and entity may hold fewer than ``part_size`` items. NULL ids are one entity.
+    system and entity may hold fewer than ``part_size`` items. NULL ids are one entity. An entity with
+    at most ``max_together`` items is numbered and cut where its items meet; a larger one is spread over many tasks.
     """
-    numbered = number_within_cells(
-        routed, ["system_name", "epk_id"], ["pos", "intent"], ["score"], out_col="_number", total_col="_total"
-    )
-    part = F.ceil(F.col("_number") / part_size).cast("int").alias("part")
-    n_parts = F.ceil(F.col("_total") / part_size).cast("int").alias("n_parts")
-    items = F.sort_array(F.collect_list(F.struct("_number", F.struct("intent", "score").alias("item"))))
-    return numbered.groupBy("system_name", "epk_id", part, n_parts).agg(F.transform(items, lambda x: x["item"]).alias("items"))
+    group = ["system_name", "epk_id"]
+
+    def cut(items: DataFrame, cells: list[str], order: list[str]) -> DataFrame:
+        numbered = number_within_cells(items, group, cells, order, out_col="_number", total_col="_total")
+        part = F.ceil(F.col("_number") / part_size).cast("int").alias("part")
+        n_parts = F.ceil(F.col("_total") / part_size).cast("int").alias("n_parts")
+        in_order = F.sort_array(F.collect_list(F.struct("_number", F.struct("intent", "score").alias("item"))))
+        return numbered.groupBy(*group, part, n_parts).agg(F.transform(in_order, lambda x: x["item"]).alias("items"))
+
+    ordinary, large = split_large_entities(routed, max_together)
+    # In ranges, each task holds few systems, so a feed that is written by system has few files.
+    parts = cut(ordinary.repartitionByRange(*group), [], ["pos", "intent", "score"])
+    return parts if large is None else parts.unionByName(cut(large, ["pos", "intent"], ["score"]))

@@ -78,8 +78,13 @@ def number_within_cells(
 
     Rows are ordered by ``cell_cols``, then ``order_cols``, ascending with NULL first; NULL is a value
     of a group like any other. Rows are numbered within their cell and shifted by the counts of the
-    cells before it, so a hot group spreads over as many tasks as it has cells.
+    cells before it, so a hot group spreads over as many tasks as it has cells. Without ``cell_cols``
+    a group is one cell: its rows move once, to one task.
     """
+    if not cell_cols:
+        whole = Window.partitionBy(*group_cols)
+        number = F.row_number().over(whole.orderBy(*order_cols)).cast("long")
+        return df.withColumns({out_col: number, total_col: F.count(F.lit(1)).over(whole)})
     # One struct as the key: unlike separate columns, its NULL fields equal each other in a join.
     celled = df.withColumn("_cell", F.struct(*group_cols, *cell_cols))
     counts = celled.groupBy("_cell").agg(F.count(F.lit(1)).alias("_n"))

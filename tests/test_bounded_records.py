@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreroute.functions.maps import explode_scores
-from scoreroute.operators.feeds import feed_parts
+from scoreroute.operators.feeds import feed_parts, split_large_entities
 from scoreroute.operators.joins import bounded_broadcast
 from scoreroute.operators.rules import route_by_rules, route_in_place
 from scoreroute.plans import messages
 from scoreroute.storage import new_folder
+from tests.compare import diff, spark_rows
 
 
 def test_many_rules_label_in_place_as_by_join(spark):
@@ -51,6 +52,39 @@ def test_feed_parts_are_full_and_ordered(spark):
     assert [i["score"] for r in parts for i in r["items"]] == [float(p + 5 * k) for p in range(5) for k in range(5)]
 
 
+@pytest.fixture
+def odd_items(spark):
+    """Two entities and the one without an id, with repeated items, missing intents and scores of every kind."""
+    scores = F.array(*[F.lit(s).cast("double") for s in (None, "NaN", "-Infinity", "0.5", "0.5", "2")])
+    return spark.range(300).select(
+        F.when(F.col("id") % 7 > 0, F.col("id") % 2).alias("epk_id"),
+        (F.col("id") % 3).cast("int").alias("pos"),
+        F.when(F.col("id") % 5 > 0, F.concat(F.lit("i"), F.col("id") % 4)).alias("intent"),
+        F.get(scores, (F.col("id") % 6).cast("int")).alias("score"),
+        F.when(F.col("id") % 4 > 1, "cards").otherwise("loans").alias("system_name"),
+    )
+
+
+# With 100, only the two entities with ids are large; with 0, all are.
+@pytest.mark.parametrize("max_together", [0, 100])
+def test_large_entities_get_the_same_feeds(spark, odd_items, max_together):
+    whole, spread = feed_parts(odd_items, part_size=10), feed_parts(odd_items, part_size=10, max_together=max_together)
+    a, b = spark_rows(whole, whole.columns), spark_rows(spread, whole.columns)
+    assert a == b and len(a) > 6, diff(a, b)
+
+
+def test_a_large_entity_without_an_id_is_told_from_others(odd_items):
+    few = odd_items.where("epk_id is null or score = 2 and system_name = 'cards'")
+    ordinary, large = split_large_entities(few, max_together=40)
+    assert ordinary.where("epk_id is null").isEmpty() and large.where("epk_id is not null").isEmpty()
+    assert ordinary.count() + large.count() == few.count()
+
+
+def test_feeds_move_items_once(spark, odd_items):
+    plan = feed_parts(odd_items)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_feeds_and_set_aside_hold_every_item(spark, sf001):
     out = new_folder(spark, "feeds")
     feeds = messages.system_feeds(spark, sf001, out_dir=out)
