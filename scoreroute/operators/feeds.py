message_items_flat: number an entity's items after one shuffle

Symptom: message_items_flat shuffled 16 times the score maps it reads.
Evidence: 316 MB written to shuffles for 20 MB of score maps. Items were counted by (entity, position, intent), the counts moved three times, and every item was joined with its count before it got its number.
Fix: The items of an entity that has at most 100,000 of them move once, by entity, and are numbered there. Larger entities are still numbered in cells that spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 522 -> 315 s, shuffle 3.23 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.42 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 386 -> 268 MB; at 6 GB of input CPU 1958 -> 790 s, shuffle 19.22 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 2.54 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 872 -> 403 MB; with hot keys, at 1 GB of input CPU 438 -> 297 s, shuffle 2.83 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.41 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 487 -> 638 MB.

@@ -23,9 +23,16 @@ def split_large_entities(routed: DataFrame, max_together: int = MAX_ITEMS_TOGETH
     return routed.where(~is_large), routed.where(is_large)
 
 
-def numbered_items(routed: DataFrame) -> DataFrame:
-    """``entity_id, pos, intent, score, system_name`` with ``pos`` the item's index in its entity's message."""
-    numbered = number_within_cells(routed, ["epk_id"], ["pos", "intent"], ["score", "system_name"], out_col="_number")
+def numbered_items(routed: DataFrame, max_together: int = MAX_ITEMS_TOGETHER) -> DataFrame:
+    """``entity_id, pos, intent, score, system_name`` with ``pos`` the item's index in its entity's message.
+
+    An entity with at most ``max_together`` items is numbered in one task; a larger one is spread over many.
+    """
+    ordinary, large = split_large_entities(routed, max_together)
+    numbered = number_within_cells(ordinary, ["epk_id"], [], ["pos", "intent", "score", "system_name"], out_col="_number")
+    if large is not None:
+        spread = number_within_cells(large, ["epk_id"], ["pos", "intent"], ["score", "system_name"], out_col="_number")
+        numbered = numbered.unionByName(spread)
     index = (F.col("_number") - 1).cast("int").alias("pos")
     return numbered.select(F.col("epk_id").alias("entity_id"), index, "intent", "score", "system_name")
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreroute.functions.maps import explode_scores
-from scoreroute.operators.feeds import feed_parts, split_large_entities
+from scoreroute.operators.feeds import feed_parts, numbered_items, split_large_entities
 from scoreroute.operators.joins import bounded_broadcast
 from scoreroute.operators.rules import route_by_rules, route_in_place
 from scoreroute.plans import messages
@@ -73,6 +73,15 @@ def test_large_entities_get_the_same_feeds(spark, odd_items, max_together):
     assert a == b and len(a) > 6, diff(a, b)
 
 
+@pytest.mark.parametrize("max_together", [0, 100])
+def test_large_entities_have_their_items_in_the_same_order(spark, odd_items, max_together):
+    whole, spread = numbered_items(odd_items), numbered_items(odd_items, max_together)
+    a, b = spark_rows(whole, whole.columns), spark_rows(spread, whole.columns)
+    assert a == b and sum(a.values()) == 300, diff(a, b)
+    first = whole.where("entity_id is null and pos = 0").first()
+    assert first["intent"] is None and first["score"] is None
+
+
 def test_a_large_entity_without_an_id_is_told_from_others(odd_items):
     few = odd_items.where("epk_id is null or score = 2 and system_name = 'cards'")
     ordinary, large = split_large_entities(few, max_together=40)
@@ -80,8 +89,9 @@ def test_a_large_entity_without_an_id_is_told_from_others(odd_items):
     assert ordinary.count() + large.count() == few.count()
 
 
-def test_feeds_move_items_once(spark, odd_items):
-    plan = feed_parts(odd_items)._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("numbered", [feed_parts, numbered_items])
+def test_items_move_once(spark, odd_items, numbered):
+    plan = numbered(odd_items)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
